@@ -1,0 +1,4 @@
+SELECT DISTINCT c.dom_domain_id
+FROM product_status s
+LEFT JOIN catalog_products c ON c.prd_product_id = s.prd_product_id AND c.sit_site_id = s.sit_site_id
+WHERE s.status = 'active'

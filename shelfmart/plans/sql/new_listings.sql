@@ -1,0 +1,27 @@
+WITH dom AS (
+  SELECT DISTINCT c.dom_domain_id
+  FROM product_status s
+  LEFT JOIN catalog_products c ON c.prd_product_id = s.prd_product_id AND c.sit_site_id = s.sit_site_id
+  WHERE s.status = 'active' AND c.dom_domain_id IS NOT NULL
+), pre AS (
+  SELECT c.dom_domain_id, c.sit_site_id, c.prd_product_id AS prd_id, c.prd_name,
+         trim(c.sit_site_id) || CAST(c.prd_product_id AS VARCHAR) AS prd_id_string, c.prd_parent_id
+  FROM catalog_products c JOIN dom d ON d.dom_domain_id = c.dom_domain_id
+), h AS (
+  SELECT p.prd_id_string, p.dom_domain_id, p.sit_site_id, p.prd_id, p.prd_name,
+         coalesce(par.prd_id, p.prd_id) AS par_id, coalesce(par.prd_name, p.prd_name) AS par_name,
+         CASE WHEN par.prd_id IS NULL THEN 'parent' ELSE 'child' END AS rama,
+         CASE WHEN s.prd_product_id IS NOT NULL THEN 'bb' ELSE 'no bb' END AS status_bb,
+         CAST(s.aud_ins_dt AS DATE) AS last_upd
+  FROM pre p
+  LEFT JOIN pre par ON par.prd_id_string = p.prd_parent_id
+  LEFT JOIN product_status s ON s.prd_product_id = p.prd_id AND s.sit_site_id = p.sit_site_id
+), nols AS (
+  SELECT i.sit_site_id, d.dom_domain_id, h.prd_id AS prd_product_id, count(*) AS nol, sum(i.ite_catalog_listing) AS nol_buy_box
+  FROM item_photos i
+  LEFT JOIN h ON h.prd_id = i.ctlg_prod_id AND h.sit_site_id = i.sit_site_id
+  LEFT JOIN dom d ON d.dom_domain_id = i.ite_dom_domain_id
+  WHERE i.photo_id = 'TODATE' AND i.ite_auction_start = DATE '2020-01-31' AND i.sit_site_id IN ('MLA','MLB','MLM')
+  GROUP BY 1, 2, 3
+)
+SELECT * FROM nols
