@@ -1,0 +1,6 @@
+SELECT DATE '2020-01-31' AS tim_day_winning_date, i.sit_site_id, i.ite_dom_domain_id AS dom_domain_id, i.ite_item_status,
+       count(DISTINCT i.ite_item_id) AS items
+FROM item_photos i
+WHERE i.ite_referrer_id = 128902916174848 AND i.photo_id = 'TODATE' AND i.ite_auction_start >= DATE '2019-12-13'
+  AND i.sit_site_id IN ('MLA', 'MLB', 'MLM')
+GROUP BY 1, 2, 3, 4

@@ -1,0 +1,22 @@
+WITH supply AS (
+  SELECT p.sit_site_id, p.dom_domain_id, p.prd_product_id, d.prd_name, p.ite_item_id_winner AS ite_winner_bb,
+         p.ite_price_winner AS precio_win_bb,
+         CAST(coalesce(CAST(substr(d.prd_parent_id, 4) AS BIGINT), d.prd_product_id) AS BIGINT) AS prd_parent_id,
+         count(DISTINCT l.cus_cust_id_sel) AS ls,
+         count(DISTINCT CASE WHEN l.livelistings_catalog > 0 THEN l.cus_cust_id_sel END) AS ls_bb,
+         coalesce(sum(l.livelistings), 0) AS ll, coalesce(sum(l.livelistings_catalog), 0) AS ll_bb
+  FROM product_status p
+  LEFT JOIN catalog_products d ON d.prd_product_id = p.prd_product_id AND d.sit_site_id = p.sit_site_id
+  LEFT JOIN item_photos i ON p.sit_site_id = i.sit_site_id AND p.prd_product_id = i.ctlg_prod_id AND i.photo_id = 'TODATE'
+  LEFT JOIN live_listings l ON p.prd_product_id = l.ctlg_prod_id AND p.sit_site_id = l.sit_site_id AND l.tim_day = DATE '2020-01-31'
+  WHERE p.status = 'active'
+  GROUP BY 1, 2, 3, 4, 5, 6, 7
+), pro AS (
+  SELECT p.sit_site_id, p.dom_domain_id, p.prd_product_id, p.prd_name, p.prd_parent_id, d.prd_name AS par_name,
+         p.ite_winner_bb, p.precio_win_bb, p.ls, p.ls_bb, p.ll, p.ll_bb
+  FROM supply p LEFT JOIN catalog_products d ON p.prd_parent_id = d.prd_product_id AND p.sit_site_id = d.sit_site_id
+)
+SELECT DATE '2020-01-31' AS tim_day_winning_date, sit_site_id, dom_domain_id, count(DISTINCT prd_product_id) AS bb_ready,
+       count(DISTINCT CASE WHEN ll_bb > 0 THEN prd_product_id END) AS bb_with_offer,
+       count(DISTINCT CASE WHEN ll_bb > 0 AND ite_winner_bb IS NOT NULL THEN prd_product_id END) AS bb_with_winner
+FROM pro GROUP BY 1, 2, 3

@@ -1,0 +1,8 @@
+WITH apps AS (SELECT code, code_value AS mapp_app_desc FROM app_codes WHERE code_kind = 'app'),
+types AS (SELECT code, code_value AS mapp_mobile_flag FROM app_codes WHERE code_kind = 'type'),
+x AS (
+  SELECT b.bid_id, b.photo_id, b.mapp_app_id, a.mapp_app_desc,
+         CASE WHEN a.mapp_app_desc LIKE 'VIP-Mobile%' THEN 'Mobile-WEB' ELSE a.mapp_app_desc END AS mapp_app_type
+  FROM bids b LEFT JOIN apps a ON coalesce(b.mapp_app_id, '-1') = a.code
+)
+SELECT x.*, t.mapp_mobile_flag FROM x LEFT JOIN types t ON t.code = x.mapp_app_type

@@ -1,0 +1,13 @@
+WITH stints AS (
+  SELECT s.cus_cust_id, s.sit_site_id, u.p.ite_official_store_id AS ite_official_store_id, u.p.fecha_desde AS fecha_desde,
+         u.p.fecha_hasta AS fecha_hasta, u.p.asesor AS asesor, u.p.asesor_id AS asesor_id, u.p.tipofoco AS tipofoco
+  FROM sellers s, UNNEST(s.portfolio) AS u(p)
+)
+SELECT b.bid_id, b.photo_id, b.tim_day_winning_date, b.cus_cust_id_sel, coalesce(b.ite_official_store_id, 0) AS store,
+       g.asesor_id,
+       CASE WHEN coalesce(b.ite_official_store_id, 0) > 0 THEN 'TIENDA OFICIAL'
+            WHEN coalesce(b.ite_official_store_id, 0) = 0 AND g.cus_cust_id IS NOT NULL THEN 'CARTERA GESTIONADA'
+            ELSE 'LONG TAIL' END AS segmento
+FROM bids b
+LEFT JOIN stints g ON g.cus_cust_id = b.cus_cust_id_sel AND g.ite_official_store_id = coalesce(b.ite_official_store_id, 0)
+  AND b.tim_day_winning_date BETWEEN g.fecha_desde AND coalesce(g.fecha_hasta, DATE '2020-02-02')
