@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.config import RunConfig, as_date
 from shelfmart.plans import adoption, cancellations, cohort, listings, product_kpis, quality, reports, scope
-from shelfmart.plans import scorecard, segments, supply, targets
-from shelfmart.sources import Sources
+from shelfmart.jobs import incremental, refresh
+from shelfmart.plans import approx, models, scorecard, segments, supply, targets, trees
+from shelfmart.session import scratch_path
+from shelfmart.sinks import read_table, write_clustered
+from shelfmart.sources import Sources, flatten, ingest
+from shelfmart.sources.schemas import BIDS
+from shelfmart.sources.tables import table_path
 
 
 def _cfg(run_date=None) -> RunConfig:
@@ -295,3 +300,99 @@ def order_status_consistency(spark: SparkSession, root: str, run_date=None) -> D
 def payment_outcomes(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Per order: payment attempts by outcome and days to first approval."""
     return quality.payment_outcomes(Sources(spark, root), _cfg(run_date))
+
+
+def orders_payments_flatten(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """One row per order and payment element (an order without payments keeps one row).
+
+    The stored form is written by :func:`shelfmart.jobs.exports.write_orders_and_payments`.
+    """
+    return flatten.orders_payments_flatten(Sources(spark, root))
+
+
+def portfolio_stints(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Sellers' managed-portfolio stints as validity intervals, flagging open and overlapping ones."""
+    return flatten.portfolio_stints(Sources(spark, root))
+
+
+def product_root_resolution(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Root of every catalog product's tree through any number of parent levels."""
+    return trees.product_root_resolution(Sources(spark, root), _cfg(run_date))
+
+
+def category_tree_rollup(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """A month's GMV of every catalog product and of its whole subtree."""
+    return trees.category_tree_rollup(Sources(spark, root), _cfg(run_date))
+
+
+def listing_families(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Families of listings connected by catalog-to-original links, per site."""
+    return trees.listing_families(Sources(spark, root), _cfg(run_date))
+
+
+def approx_distinct_sellers(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Estimated distinct selling sellers per day, site and domain over a month."""
+    return approx.approx_distinct_sellers(Sources(spark, root), _cfg(run_date))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Approximate median and 90th percentile of active listing prices per site and domain."""
+    return approx.approx_price_quantiles(Sources(spark, root), _cfg(run_date))
+
+
+def approx_heavy_sellers(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Sellers holding at least one percent of a site's monthly units, with bounded error."""
+    return approx.approx_heavy_sellers(Sources(spark, root), _cfg(run_date))
+
+
+def daily_site_sales_restatement(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Daily site sales recomputed for only the sale days touched by the last week's loads."""
+    return incremental.daily_site_sales_restatement(Sources(spark, root), _cfg(run_date))
+
+
+def current_bids_upsert(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Latest delivered version of every sale line, merged batch by batch (monthly load batches)."""
+    src = Sources(spark, root)
+    table = scratch_path(spark, "current-bids")
+    incremental.run_current_bids_upsert(spark, src.bids, table, scratch_path(spark, "current-bids-state"))
+    return read_table(spark, table, incremental.LATEST_COLUMNS)
+
+
+def bids_ingest(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Validated sale lines of the delivered bids files, read back from their day-partitioned store."""
+    valid, quarantine = scratch_path(spark, "bids-valid"), scratch_path(spark, "bids-quarantine")
+    ingest.ingest_bids(spark, table_path(root, "bids"), valid, quarantine)
+    return read_table(spark, valid, [f.name for f in BIDS.fields])
+
+
+def clustered_mart_export(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """The cancellations mart written partitioned by day and clustered by site and domain, read back."""
+    path = scratch_path(spark, "cancellations-clustered")
+    df = cancellations.cancellations_and_cases(Sources(spark, root), _cfg(run_date))
+    write_clustered(df, path, "tim_day_winning_date", ["sit_site_id", "dom_domain_id"])
+    return read_table(spark, path, cancellations.CANCELLATION_COLUMNS)
+
+
+def nightly_refresh(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Refresh every stored mart for the run date into a new warehouse folder; (mart, rows) per mart."""
+    return refresh.run_nightly_refresh(spark, root, scratch_path(spark, "warehouse"), _cfg(run_date))
+
+
+def cancellation_risk(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Cancellation risk of every order created in the last thirty days, learned from older orders."""
+    return models.cancellation_risk(Sources(spark, root), _cfg(run_date))
+
+
+def optin_propensity(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Chance that each eligible, ready variation starts competing in the buy box within a week."""
+    return models.optin_propensity(Sources(spark, root), _cfg(run_date))
+
+
+def seller_clusters(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Behaviour groups of sellers by volume, buy-box share, cancellation rate and supply."""
+    return models.seller_clusters(Sources(spark, root), _cfg(run_date))
+
+
+def demand_forecast(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Next week's daily units per reported site and domain (same-weekday mean of four weeks)."""
+    return models.demand_forecast(Sources(spark, root), _cfg(run_date))
