@@ -6,8 +6,8 @@
   competing in the buy box within a week (logistic regression);
 * seller_clusters    — behaviour groups of sellers (k-means on standardised volume,
   buy-box share, cancellation rate and supply);
-* demand_forecast    — next week's daily units per reported site and domain, the mean
-  of the same weekday over the last four weeks (seasonal-naive baseline).
+* demand_forecast    — next week's daily units per reported site and domain: the
+  domain's four-week daily level times the site's weekday profile.
 
 Feature tables are built with DataFrame aggregations; only the fitted model's
 coefficients or trees live on the driver.
@@ -180,17 +180,28 @@ def seller_clusters(src: Sources, cfg: RunConfig, k: int = 4) -> DataFrame:
 
 
 def demand_forecast(src: Sources, cfg: RunConfig, weeks: int = 4, horizon: int = 7) -> DataFrame:
-    """Daily units for [D, D+horizon-1] per reported site and domain: the mean units of
-    the same weekday over the last ``weeks`` weeks (days without sales count as 0)."""
-    first = cfg.days_back(7 * weeks)
+    """Daily units for [D, D+horizon-1] per reported site and domain.
+
+    Level: the domain's mean daily units over the last ``weeks`` weeks (days without
+    sales count as 0). Weekday profile: pooled over all domains of the site, the
+    mean units of each weekday over twice that span divided by the site's daily
+    mean, so sparse domains borrow the site's weekly pattern.
+    """
+    span = 7 * weeks
+    first = cfg.days_back(2 * span)
     s = src.bids.filter(current_photo(cfg) & (F.col("ite_gmv_flag") == 1) & in_sites(cfg)
                         & F.col("tim_day_winning_date").between(F.lit(first), F.lit(cfg.yesterday)))
-    daily = s.groupBy("sit_site_id", "dom_domain_id", F.dayofweek("tim_day_winning_date").alias("dow")).agg(
-        F.sum("bid_quantity_ok").alias("_units"))
+    recent = F.col("tim_day_winning_date") >= F.lit(cfg.days_back(span))
+    level = s.groupBy("sit_site_id", "dom_domain_id").agg(
+        (F.coalesce(F.sum(F.when(recent, F.col("bid_quantity_ok"))), F.lit(0)) / F.lit(float(span))).alias("_level"))
+    site_dow = s.groupBy("sit_site_id", F.dayofweek("tim_day_winning_date").alias("dow")).agg(
+        (F.sum("bid_quantity_ok") / F.lit(2.0 * weeks)).alias("_dow_units"))
+    site_day = s.groupBy("sit_site_id").agg((F.sum("bid_quantity_ok") / F.lit(2.0 * span)).alias("_day_units"))
+    profile = site_dow.join(site_day, "sit_site_id").select(
+        "sit_site_id", "dow", F.when(F.col("_day_units") > 0, F.col("_dow_units") / F.col("_day_units")).alias("_factor"))
     days = F.explode(F.sequence(F.lit(cfg.run_date), F.lit(cfg.run_date + dt.timedelta(days=horizon - 1))))
-    keys = s.select("sit_site_id", "dom_domain_id").distinct().select("sit_site_id", "dom_domain_id",
-                                                                        days.alias("forecast_day"))
-    keys = keys.withColumn("dow", F.dayofweek("forecast_day"))
-    out = keys.join(daily, ["sit_site_id", "dom_domain_id", "dow"], "left")
+    keys = level.select("sit_site_id", "dom_domain_id", "_level", days.alias("forecast_day")).withColumn(
+        "dow", F.dayofweek("forecast_day"))
+    out = keys.join(profile, ["sit_site_id", "dow"], "left")
     return out.select("forecast_day", "sit_site_id", "dom_domain_id",
-                      (F.coalesce(F.col("_units"), F.lit(0)) / F.lit(float(weeks))).alias("units_forecast"))
+                      (F.col("_level") * F.coalesce(F.col("_factor"), F.lit(1.0))).alias("units_forecast"))

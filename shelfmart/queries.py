@@ -394,5 +394,5 @@ def seller_clusters(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """Next week's daily units per reported site and domain (same-weekday mean of four weeks)."""
+    """Next week's daily units per reported site and domain (four-week level times weekday profile)."""
     return models.demand_forecast(Sources(spark, root), _cfg(run_date))
