@@ -61,10 +61,18 @@ def test_marts_use_no_python_udf_or_cartesian_product(spark, sf001):
             assert bad not in plan, (name, bad)
 
 
+def _formatted(df) -> str:
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf001):
-    df = queries.cancellations_and_cases(spark, sf001)
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(tim_day_winning_date), EqualTo(photo_id,TODATE)" in plan or (
-        "EqualTo(photo_id,TODATE)" in plan and "GreaterThanOrEqual(tim_day_winning_date" in plan)
-    scan = [line for line in plan.splitlines() if "bids.parquet" in line][0]
-    assert "bid_site_current_price" not in scan and "mapp_app_id" not in scan
+    plan = _formatted(queries.cancellations_and_cases(spark, sf001))
+    scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "bids.parquet" in block]
+    assert scans
+    for block in scans:
+        pushed = [line for line in block.splitlines() if line.startswith("PushedFilters")][0]
+        schema = [line for line in block.splitlines() if line.startswith("ReadSchema")][0]
+        assert "EqualTo(photo_id,TODATE)" in pushed and "EqualTo(mkt_marketplace_id,TM)" in pushed
+        assert "GreaterThanOrEqual(tim_day_winning_date" in pushed
+        assert "bid_site_current_price" not in schema and "mapp_app_id" not in schema
