@@ -1,0 +1,19 @@
+WITH coh AS (
+  SELECT * FROM item_photos i WHERE i.ite_referrer_id = 128902916174848 AND i.photo_id = 'TODATE'
+    AND i.ite_auction_start >= DATE '2019-12-13' AND i.sit_site_id IN ('MLA', 'MLB', 'MLM')
+), b AS (
+  SELECT * FROM bids b WHERE b.photo_id = 'TODATE' AND b.ite_gmv_flag = 1 AND b.mkt_marketplace_id = 'TM'
+    AND b.tim_day_winning_date BETWEEN DATE '2019-12-13' AND DATE '2020-01-31'
+), s AS (
+  SELECT i.sit_site_id, i.ite_item_id, 'BB' AS arm, b.bid_quantity_ok * b.bid_base_current_price AS v
+  FROM coh i JOIN b ON i.ite_item_id = b.ite_item_id AND i.sit_site_id = b.sit_site_id
+  UNION ALL
+  SELECT i.sit_site_id, i.ite_item_id, 'SITE', b.bid_quantity_ok * b.bid_base_current_price
+  FROM coh i JOIN item_links p ON p.ite_item_id_buybox = i.ite_item_id AND p.sit_site_id = i.sit_site_id
+  JOIN b ON p.ite_item_id = b.ite_item_id AND p.sit_site_id = b.sit_site_id AND p.ite_var_id = coalesce(b.ite_variation_id, 0)
+), g AS (
+  SELECT sit_site_id, ite_item_id, coalesce(sum(CASE WHEN arm = 'BB' THEN v END), 0) AS gmv_bb,
+         coalesce(sum(CASE WHEN arm = 'SITE' THEN v END), 0) AS gmv_site
+  FROM s GROUP BY 1, 2
+)
+SELECT *, CASE WHEN gmv_bb + gmv_site <> 0 THEN CAST(gmv_bb AS DOUBLE) / CAST(gmv_bb + gmv_site AS DOUBLE) END AS bb_share FROM g
