@@ -1,0 +1,19 @@
+WITH coh AS (
+  SELECT * FROM item_photos i WHERE i.ite_referrer_id = 128902916174848 AND i.photo_id = 'TODATE'
+    AND i.ite_auction_start >= DATE '2019-12-13' AND i.sit_site_id IN ('MLA', 'MLB', 'MLM')
+), b AS (
+  SELECT * FROM bids b WHERE b.photo_id = 'TODATE' AND b.ite_gmv_flag = 1 AND b.mkt_marketplace_id = 'TM'
+    AND b.tim_day_winning_date BETWEEN DATE '2019-12-13' AND DATE '2020-01-31'
+), s AS (
+  SELECT b.tim_day_winning_date, i.sit_site_id, 'BB' AS site_bb, b.bid_quantity_ok * b.bid_base_current_price AS v
+  FROM coh i JOIN b ON i.ite_item_id = b.ite_item_id AND i.sit_site_id = b.sit_site_id
+  UNION ALL
+  SELECT b.tim_day_winning_date, i.sit_site_id, 'SITE', b.bid_quantity_ok * b.bid_base_current_price
+  FROM coh i JOIN item_links p ON p.ite_item_id_buybox = i.ite_item_id AND p.sit_site_id = i.sit_site_id
+  JOIN b ON p.ite_item_id = b.ite_item_id AND p.sit_site_id = b.sit_site_id AND p.ite_var_id = coalesce(b.ite_variation_id, 0)
+), d AS (
+  SELECT tim_day_winning_date, sit_site_id, site_bb, coalesce(sum(v), 0) AS gmv_day FROM s GROUP BY 1, 2, 3
+)
+SELECT tim_day_winning_date, sit_site_id, site_bb, gmv_day,
+       sum(gmv_day) OVER (PARTITION BY sit_site_id, site_bb ORDER BY tim_day_winning_date) AS gmv_cum
+FROM d
