@@ -52,7 +52,8 @@ def rows_of_sql(con, sql: str) -> Counter:
 def assert_same(df, con, sql: str) -> None:
     cols = df.columns
     got = rows_of_spark(df)
-    want = rows_of_sql(con, f"SELECT {', '.join(cols)} FROM ({sql}) AS q")
+    quoted = ', '.join(f'"{c}"' for c in cols)
+    want = rows_of_sql(con, f"SELECT {quoted} FROM ({sql}) AS q")
     missing = want - got
     extra = got - want
     assert not missing and not extra, (
