@@ -151,3 +151,68 @@ def test_inactive_domain_sale_is_refilled_and_sellers_added(build):
     rows = [r for r in product_kpis.product_daily_kpis(src, CFG).collect() if r.prd_product_id == 1]
     assert len(rows) == 1
     assert rows[0].dom_domain_id == "DOM_A" and rows[0].sellers_site == 2
+
+
+def test_restatement_overwrites_with_nulls_and_skips_null_keys(spark):
+    from shelfmart.plans.product_kpis import KPI_COLUMNS, ORDER_COUNTERS, restate_order_counters
+
+    def mart_row(prd, cancelled):
+        r = {c: None for c in KPI_COLUMNS}
+        r.update(tim_day=Y, sit_site_id="MLA", prd_product_id=prd, dom_domain_id="DOM_A", orders_totales=5,
+                 orders_paid=2, orders_cancelled=cancelled, cancelled_by_seller=1)
+        return tuple(r[c] for c in KPI_COLUMNS)
+
+    schema = ("tim_day date, sit_site_id string, prd_product_id bigint, dom_domain_id string, prd_name string, "
+              "par_id bigint, last_upd date, par_name string, rama string, status_bb string, "
+              + ", ".join(f"{c} {'decimal(38,2)' if c.startswith('gmv') else 'bigint'}" for c in KPI_COLUMNS[10:]))
+    base = spark.createDataFrame([mart_row(1, 3), mart_row(None, 3)], schema)
+    outcomes = spark.createDataFrame(
+        [(Y, "MLA", 1, "DOM_A", 4, 4, None, None), (Y, "MLA", None, "DOM_A", 9, 9, 9, 9)],
+        "tim_day date, sit_site_id string, prd_product_id bigint, dom_domain_id string, orders_totales bigint, "
+        "orders_paid bigint, orders_cancelled bigint, cancelled_by_seller bigint")
+    got = {r.prd_product_id: tuple(r[c] for c in ORDER_COUNTERS) for r in restate_order_counters(base, outcomes).collect()}
+    assert got == {1: (4, 4, None, None), None: (5, 2, 3, 1)}
+
+
+def test_target_list_keeps_a_row_per_title(build):
+    from shelfmart.plans import targets
+
+    opt = [dict(tim_day=Y, sit_site_id="MLA", ite_item_id=10, ite_var_id=v, cus_cust_id_sel=7, ctlg_prod_id=1,
+                ite_opt_elegible=1, ite_var_opt_competing=comp, ite_var_opt_ready_for_optin=ready)
+           for v, comp, ready in ((1, 1, 0), (2, 0, 1))]
+    stint = dict(ite_official_store_id=0, fecha_desde=dt.date(2019, 1, 1), fecha_hasta=None, asesor="m", asesor_id=1,
+                 tipofoco="f")
+    src = build(optin_history=opt, catalog_products=[catalog()],
+                item_photos=[item(ite_item_title="old title", photo_id="202001"), item(ite_item_title="new title")],
+                sellers=[dict(cus_cust_id=7, sit_site_id="MLA", cus_nickname="n", cus_created_dt=dt.date(2019, 1, 1),
+                              portfolio=[stint])])
+    got = sorted((r.ite_item_title, r.optineable, r.en_bb) for r in targets.commercial_targets(src, CFG).collect())
+    assert got == [("new title", 1.0, 0.5), ("old title", 1.0, 0.5)]
+
+
+def test_site_totals_span_all_domains_of_reported_sites(build):
+    from shelfmart.plans import adoption
+
+    src = build(catalog_products=[catalog(), catalog(site="MLC"), catalog(prd=2, dom="DOM_B")],
+                product_status=[status(), status(prd=2, dom="DOM_B", st="paused")],
+                bids=[bid(bid_id=1, bid_current_price=10), bid(bid_id=2, dom_domain_id="DOM_B", bid_current_price=20),
+                      bid(bid_id=3, sit_site_id="MLC", bid_current_price=40)],
+                sellers=[dict(cus_cust_id=7, sit_site_id="MLA", cus_created_dt=dt.date(2019, 1, 1))],
+                app_codes=[dict(code_kind="app", code="-1", code_value="Desktop")])
+    got = {(r.sit_site_id, r.dom_domain_id): float(r.gmv_ts) for r in adoption.sales_adoption(src, CFG).collect()}
+    assert got == {("MLA", "DOM_A"): 10.0, ("MLC", "DOM_A"): 40.0, ("MLA", "TOTAL SITE"): 30.0}
+
+
+def test_orphan_parent_is_its_own_parent_in_the_hierarchy_only(build):
+    from shelfmart.plans import scope
+
+    src = build(catalog_products=[catalog(parent="MLA999")], product_status=[status()],
+                item_photos=[item()], live_listings=[dict(tim_day=Y, sit_site_id="MLA", cus_cust_id_sel=7,
+                                                          dom_domain_id="DOM_A", ctlg_prod_id=1, livelistings=1,
+                                                          livelistings_catalog=1)],
+                bids=[bid()], competitor_prices=[dict(sit_site_id="MLA", prd_product_id=1, photo_id="OLD",
+                                                      comp_offer_id="o", comp_source="s", comp_seen_dttm=TS)])
+    h = scope.product_hierarchy(src).collect()[0]
+    assert (h.rama, h.par_id, h.par_name) == ("parent", 1, "P1")
+    s = scorecard.product_scorecard(src, CFG).collect()[0]
+    assert (s.prd_parent_id, s.par_name) == (999, None)
