@@ -3,15 +3,12 @@ per-manager summary, and the GMV credited to managers through portfolio stints."
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
 from shelfmart.functions import current_photo, in_sites, sale_value, tm_sale
-from shelfmart.operators.intervals import valid_on
-from shelfmart.plans.segments import portfolio_stints, with_store
+from shelfmart.plans.segments import stint_days, with_store
 from shelfmart.sources import Sources
 
 TARGET_KEYS = ["tim_day", "sit_site_id", "cus_cust_id_sel", "dom_domain_id", "cus_nickname", "asesor", "asesor_id",
@@ -56,21 +53,15 @@ def advisor_target_summary(src: Sources, cfg: RunConfig) -> DataFrame:
 
 def advisor_performance(src: Sources, cfg: RunConfig) -> DataFrame:
     """31-day GMV, units and sellers credited once to each distinct manager whose stint
-    covers the sale (same seller and store, sale day inside the stint)."""
+    covers the sale (same seller and store, sale day inside the stint); stints are
+    expanded over the window's days and matched on (seller, store, day)."""
     sales = with_store(src.bids.filter(
         current_photo(cfg) & (F.col("ite_gmv_flag") == 1) & tm_sale(cfg)
         & F.col("tim_day_winning_date").between(F.lit(cfg.days_back(cfg.sales_days)), F.lit(cfg.yesterday))))
     groups = sales.groupBy("sit_site_id", "cus_cust_id_sel", "store", "tim_day_winning_date").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("bid_quantity_ok").alias("si"), F.sum(sale_value()).alias("gmv"))
-    keys = groups.select("cus_cust_id_sel", "store", "tim_day_winning_date").distinct()
-    stints = portfolio_stints(src).select(
-        F.col("cus_cust_id").alias("_g_seller"), F.col("ite_official_store_id").alias("_g_store"),
-        F.col("fecha_desde").alias("_g_from"), F.col("fecha_hasta").alias("_g_to"), "asesor_id", "asesor")
-    open_end = F.lit(cfg.run_date + dt.timedelta(days=1))
-    credits = keys.join(stints, (keys["cus_cust_id_sel"] == stints["_g_seller"]) & (keys["store"] == stints["_g_store"])
-                        & valid_on(keys["tim_day_winning_date"], stints["_g_from"], stints["_g_to"], open_end),
-                        "inner").select("cus_cust_id_sel", "store", "tim_day_winning_date", "asesor_id",
-                                        "asesor").distinct()
+    credits = stint_days(src, cfg, cfg.days_back(cfg.sales_days), cfg.yesterday).select(
+        "cus_cust_id_sel", "store", "tim_day_winning_date", "asesor_id", "asesor").distinct()
     j = groups.join(credits, ["cus_cust_id_sel", "store", "tim_day_winning_date"], "inner")
     return j.groupBy("sit_site_id", "asesor_id", "asesor").agg(
         F.sum("lines").cast("bigint").alias("lines"), F.sum("si").cast("bigint").alias("si"),
