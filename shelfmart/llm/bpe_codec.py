@@ -10,6 +10,7 @@ Ids travel as little-endian unsigned 32-bit integers in a binary column, which
 
 from __future__ import annotations
 
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -75,7 +76,8 @@ class Encoder:
             split.append(([self.vocab.pieces(s) for s in sections], added))
         if len(self.known) > self.most:
             self.known.clear()
-        new = list({p for parts, _ in split for pieces in parts for p in pieces} - self.known.keys())
+        pieces = {p for parts, _ in split for pieces in parts for p in pieces}
+        new = [p for p in pieces if p not in self.known]
         self.known.update(zip(new, encode_pieces([p.encode() for p in new], self.vocab)))
         found = []
         for parts, added in split:
@@ -84,6 +86,12 @@ class Encoder:
         return found
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary_text: str) -> Encoder:
+    """One encoder per Python worker: its later tasks find the pieces of earlier ones."""
+    return Encoder(vocabulary(vocabulary_text))
+
+
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Token ids of every document: doc_id, ids, n_tokens.
 
@@ -93,11 +101,10 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     shared = shared_vocabulary(docs.sparkSession, vocabulary_file)
 
     def encode(batches):
-        encoder = Encoder(vocabulary(shared.value))
         for batch in batches:
             values = batch.column("text").to_pylist()
             for i, j in slices(values):
-                ids = encoder.encode(values[i:j])
+                ids = encoder(shared.value).encode(values[i:j])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, j - i), pa.array(ids, pa.binary())],
                                                  ["doc_id", "ids"])
 

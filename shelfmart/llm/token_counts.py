@@ -7,6 +7,7 @@ the symbols at the start less the merges. Pieces repeat, so counts are remembere
 
 from __future__ import annotations
 
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -65,6 +66,12 @@ class PieceCounts(dict):
         return len(added) + sum(sum(map(self.__getitem__, self.vocab.pieces(s))) for s in sections)
 
 
+@lru_cache(maxsize=1)
+def piece_counts(vocabulary_text: str) -> PieceCounts:
+    """Counts of one Python worker: its later tasks find those of earlier ones."""
+    return PieceCounts(vocabulary(vocabulary_text))
+
+
 def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 512) -> DataFrame:
     """Size of every document in bytes and tokens.
 
@@ -75,7 +82,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 512) -> Dat
     shared = shared_vocabulary(docs.sparkSession, vocabulary_file)
 
     def count(batches):
-        counts = PieceCounts(vocabulary(shared.value))
+        counts = piece_counts(shared.value)
         for batch in batches:
             found = [counts.of_text(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(found, pa.int64())],
