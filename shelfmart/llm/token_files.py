@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class WordEncoder:
     of its words one after the other, and each word is encoded once while it is known.
     """
 
-    def __init__(self, vocabulary: str, most: int = 800_000):
+    def __init__(self, vocabulary: str, most: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
         self.tokenizer.no_truncation()
@@ -76,7 +77,7 @@ class WordEncoder:
         split = [self.words(t) for t in values]
         if len(self.known) > self.most:
             self.known.clear()
-        new = {w for words in split for w in words} - self.known.keys()
+        new = {w for w in {w for words in split for w in words} if w not in self.known}
         plain = {w: form for w in new if (form := self.plain_form(w))}
         asked = list((new - plain.keys()) | {part for form in plain.values() for part in form if part not in self.known})
         for word, e in zip(asked, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
@@ -86,6 +87,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """One encoder per Python worker: its later tasks find the words of earlier ones."""
+    return WordEncoder(vocabulary)
+
+
 def write_token_files(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int) -> DataFrame:
     """Encode every document, append ``end_id`` and write the ids to files in ``folder``.
 
@@ -103,7 +110,7 @@ def write_token_files(docs: DataFrame, vocabulary_file: str, folder: str, end_id
             if not batch.num_rows:
                 continue
             if out is None:
-                encoder = WordEncoder(shared.value)
+                encoder = word_encoder(shared.value)
                 out = open_output(path := f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.tokens")
                 out.write(MAGIC)
             ids, values = batch.column("doc_id"), batch.column("text").to_pylist()
