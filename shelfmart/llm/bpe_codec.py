@@ -64,7 +64,7 @@ def encode_pieces(pieces: list[bytes], vocab: Vocabulary) -> list[bytes]:
 class Encoder:
     """Encodes texts and remembers the ids of up to about ``most`` pieces."""
 
-    def __init__(self, vocab: Vocabulary, most: int = 800_000):
+    def __init__(self, vocab: Vocabulary, most: int = 300_000):
         self.vocab, self.most = vocab, most
         self.known: dict[str, bytes] = {}
 
@@ -103,7 +103,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     def encode(batches):
         for batch in batches:
             values = batch.column("text").to_pylist()
-            for i, j in slices(values):
+            for i, j in slices(values, 500_000):
                 ids = encoder(shared.value).encode(values[i:j])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(i, j - i), pa.array(ids, pa.binary())],
                                                  ["doc_id", "ids"])
