@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the calling job itself made."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)
@@ -28,6 +34,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that must not exist yet: of two writers, one fails."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -55,7 +69,9 @@ class Lease:
             info = json.loads(current)
             if info.get("expires", 0) > time.time() and info.get("owner") != self.owner:
                 raise RuntimeError(f"another writer holds {self.path}")
-        write_text(self.spark, self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl_s}))
+            fs, p = _fs(self.spark, self.path)
+            fs.rename(p, _fs(self.spark, f"{self.path}.expired-{self.owner}")[1])
+        write_new_text(self.spark, self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl_s}))
         self.held = True
         return self
 

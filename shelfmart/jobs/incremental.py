@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmart.config import RunConfig
 from shelfmart.functions import TOTAL_MONEY, current_photo, sale_value, tm_sale
 from shelfmart.jobs.fs import exists, read_text, write_text
-from shelfmart.sinks import read_table, replace_days, update_days
+from shelfmart.sinks import finish_update, read_table, replace_days, update_days
 from shelfmart.sources import Sources
 
 LATEST_COLUMNS = ["bid_id", "tim_day_winning_date", "sit_site_id", "ite_item_id", "ord_order_id", "cus_cust_id_sel",
@@ -37,38 +37,50 @@ def latest_versions(df: DataFrame, current_photo_label: str = "TODATE") -> DataF
 def merge_latest(spark: SparkSession, batch: DataFrame, table: str, staging_root: str) -> None:
     """Merge one batch into the day-partitioned latest-version table.
 
-    Only the sale days present in the batch are read back, merged and rewritten; a
-    sale line keeps its sale day across versions, so its versions meet in one partition.
+    Read back and rewritten are the sale days of the batch and those that hold earlier
+    versions of its lines, so a line whose sale day moved leaves its old partition.
     """
+    day = "tim_day_winning_date"
     batch = batch.select(*LATEST_COLUMNS)
-    days = [r[0] for r in batch.select("tim_day_winning_date").distinct().collect()]
+    touched, merged = batch.select(day), batch
+    stored = read_table(spark, table, LATEST_COLUMNS) if exists(spark, table) else None
+    if stored is not None:
+        ids = batch.select(F.col("bid_id").alias("_id"))
+        touched = touched.union(stored.join(ids, stored["bid_id"].eqNullSafe(ids["_id"]), "left_semi").select(day))
+    days = [r[0] for r in touched.distinct().collect()]
     if not days:
         return
-    merged = batch
-    if exists(spark, table):
-        stored = read_table(spark, table, LATEST_COLUMNS).filter(F.col("tim_day_winning_date").isin(days))
-        merged = stored.unionByName(batch)
-    update_days(latest_versions(merged), table, "tim_day_winning_date", staging_root)
+    if stored is not None:
+        in_days = F.col(day).isin([d for d in days if d is not None])
+        merged = stored.filter(in_days | F.col(day).isNull() if None in days else in_days).unionByName(batch)
+    update_days(latest_versions(merged), table, day, staging_root, days)
 
 
 def run_current_bids_upsert(spark: SparkSession, bids: DataFrame, table: str, state_dir: str,
                             batch_unit: str = "month") -> list[str]:
     """Merge bids batch by batch in load-time order, resuming after the last merged batch.
 
-    Batches are the load-time ``batch_unit`` periods (``date_trunc`` units). Each
-    merged batch is recorded; recorded batches are skipped on a rerun.
+    Batches are the load-time ``batch_unit`` periods (``date_trunc`` units); lines without a
+    load time come first. Each merged batch is recorded with its row count and a checksum of
+    its rows: a rerun skips it, unless later deliveries added lines to its period.
     """
-    keyed = bids.withColumn("_batch", F.date_trunc(batch_unit, F.col("aud_ins_dttm")).cast("string"))
-    batches = sorted(r[0] for r in keyed.select("_batch").distinct().collect() if r[0] is not None)
+    staging = os.path.join(state_dir, "staging")
+    finish_update(spark, staging)
+    loaded = F.col("aud_ins_dttm")
+    checksum = F.sum(F.xxhash64(*[F.col(c).cast("string") for c in LATEST_COLUMNS]).cast("decimal(38,0)"))
+    batches = bids.groupBy(F.date_trunc(batch_unit, loaded).alias("period")).agg(
+        F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.count(F.lit(1)).alias("rows"),
+        checksum.alias("checksum")).orderBy("period").collect()
     done = []
     for b in batches:
-        marker = os.path.join(state_dir, "merged", b.replace(" ", "T").replace(":", "") + ".json")
-        if read_text(spark, marker):
-            done.append(b)
-            continue
-        merge_latest(spark, keyed.filter(F.col("_batch") == b).drop("_batch"), table, os.path.join(state_dir, "staging"))
-        write_text(spark, marker, json.dumps({"batch": b}))
-        done.append(b)
+        name = f"{b.period:%Y-%m-%dT%H%M%S}" if b.period else "no-load-time"
+        marker = os.path.join(state_dir, "merged", f"{name}.json")
+        record = json.dumps({"batch": name, "rows": b.rows, "checksum": str(b.checksum)})
+        if read_text(spark, marker) != record:
+            inside = loaded.between(*[F.lit(str(t)).cast("timestamp_ntz") for t in (b.first, b.last)])
+            merge_latest(spark, bids.filter(inside if b.period else loaded.isNull()), table, staging)
+            write_text(spark, marker, record)
+        done.append(name)
     return done
 
 

@@ -1,5 +1,5 @@
 """Iterative graph operators on DataFrames: root resolution of parent pointers by
-pointer jumping, ancestor expansion of a forest, and connected components by the
+pointer jumping, subtree totals of a forest, and connected components by the
 alternating large-star / small-star rounds of Kiveris et al. (2014).
 
 Each round is a few joins and aggregations over the whole node or edge set, with
@@ -23,7 +23,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _jump_until_settled(state: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _jump_until_settled(state: DataFrame) -> DataFrame:
     """Pointer jumping towards settled nodes.
 
     ``state`` columns: k (node), kind (NULL while unsettled), ptr (node reached
@@ -35,9 +35,7 @@ def _jump_until_settled(state: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     state = _cut(state)
     left = state.filter(F.col("kind").isNull()).count()
-    for _ in range(max_rounds):
-        if left == 0:
-            break
+    while left:
         t = state.select(F.col("k").alias("_t_k"), F.col("kind").alias("_t_kind"), F.col("ptr").alias("_t_ptr"),
                          F.col("steps").alias("_t_steps"), F.col("root_id").alias("_t_root"),
                          F.col("depth").alias("_t_depth"))
@@ -116,28 +114,28 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
     return out.join(on_cycle, "k", "left").withColumn("on_cycle", F.coalesce(F.col("on_cycle"), F.lit(False)))
 
 
-def ancestor_pairs(links: DataFrame, max_rounds: int = 256) -> DataFrame:
-    """All (desc, anc) pairs of a forest given as (child, parent) links, one per path step.
+def subtree_totals(values: DataFrame, links: DataFrame) -> DataFrame:
+    """Total of each forest node's subtree, itself included, and its number of descendants.
 
-    Each round extends the frontier one level up; the total output is the sum of
-    node depths, and a round is one join of the frontier with the links.
+    ``values``: k (unique node key), value (decimal); ``links``: (child, parent) without cycles.
+    A node first holds its own value. Each round it adds the totals held by the nodes 2^i levels
+    below it, which doubles the levels covered, so a tree of depth d takes log2(d) rounds.
     """
-    links = _cut(links.select("child", "parent"))
-    frontier = _cut(links.select(F.col("child").alias("desc"), F.col("parent").alias("anc")))
-    parts = [frontier]
-    for _ in range(max_rounds):
-        up = links.select(F.col("child").alias("_c"), F.col("parent").alias("_p"))
-        frontier = _cut(frontier.join(up, frontier["anc"] == up["_c"]).select("desc", F.col("_p").alias("anc")))
-        if frontier.isEmpty():
-            break
-        parts.append(frontier)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def connected_components(edges: DataFrame, group_col: str, max_rounds: int = 64) -> DataFrame:
+    money = values.schema["value"].dataType
+    state = _cut(values.join(links.select(F.col("child").alias("k"), F.col("parent").alias("up")), "k", "left")
+                 .select("k", "up", F.col("value").alias("total"), F.lit(1).cast("bigint").alias("nodes")))
+    while not state.filter(F.col("up").isNotNull()).isEmpty():
+        below = state.filter(F.col("up").isNotNull()).groupBy(F.col("up").alias("k")).agg(
+            F.sum("total").alias("_total"), F.sum("nodes").alias("_nodes"))
+        above = state.select(F.col("k").alias("up"), F.col("up").alias("_next"))
+        state = _cut(state.join(above, "up", "left").join(below, "k", "left").select(
+            "k", F.col("_next").alias("up"),
+            (F.col("total") + F.coalesce(F.col("_total"), F.lit(0))).cast(money).alias("total"),
+            (F.col("nodes") + F.coalesce(F.col("_nodes"), F.lit(0))).alias("nodes")))
+    return state.select("k", "total", (F.col("nodes") - 1).alias("descendants"))
+
+
+def connected_components(edges: DataFrame, group_col: str) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``edges``: group_col, a, b (bigint nodes); components never cross groups.
@@ -148,7 +146,7 @@ def connected_components(edges: DataFrame, group_col: str, max_rounds: int = 64)
     both = edges.select(g, "a", "b").unionByName(edges.select(g, F.col("b").alias("a"), F.col("a").alias("b")))
     nodes = _cut(both.select(g, F.col("a").alias("node")).distinct())
     e = _cut(both.filter(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
+    while True:
         # Large star: every larger neighbour of u is linked to the smallest of u's closed neighbourhood.
         sym = e.unionByName(e.select(g, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
         mins = sym.groupBy(g, "a").agg(F.least(F.min("b"), F.col("a")).alias("_m"))

@@ -32,7 +32,7 @@ def _cohort_sales_lines(src: Sources, cfg: RunConfig, by_order: bool) -> DataFra
     if by_order:
         keys.append("ord_order_id")
     return bids.groupBy(*keys).agg(F.sum("bid_quantity_ok").alias("_si"),
-                                   F.sum(sale_value()).alias("_gmv"))
+                                   F.sum(sale_value()).alias("_gmv"), F.count(F.lit(1)).alias("_lines"))
 
 
 def cohort_attributed_sales(src: Sources, cfg: RunConfig, by_order: bool = False) -> DataFrame:
@@ -41,14 +41,14 @@ def cohort_attributed_sales(src: Sources, cfg: RunConfig, by_order: bool = False
     lines = _cohort_sales_lines(src, cfg, by_order)
     bb = cohort.join(lines, (cohort["ite_item_id"] == lines["_b_item"]) & (cohort["sit_site_id"] == lines["_b_site"]),
                      "inner").withColumn("site_bb", F.lit(ARM_BB))
-    links = src.item_links.select(F.col("ite_item_id_buybox").alias("_l_bb"), F.col("sit_site_id").alias("_l_site"),
+    links = src.item_links.select(F.col("catalog_item_id").alias("_l_bb"), F.col("sit_site_id").alias("_l_site"),
                                   F.col("ite_item_id").alias("_l_item"), F.col("ite_var_id").alias("_l_var"))
     linked = cohort.join(links, (cohort["ite_item_id"] == links["_l_bb"]) & (cohort["sit_site_id"] == links["_l_site"]),
                          "inner")
     site = linked.join(lines, (linked["_l_item"] == lines["_b_item"]) & (linked["_l_site"] == lines["_b_site"])
                        & (linked["_l_var"] == lines["_b_var"]), "inner").withColumn("site_bb", F.lit(ARM_SITE))
     cols = ["tim_day_winning_date", "sit_site_id", "ite_dom_domain_id", "ite_item_id", "ite_item_status", "site_bb",
-            "_si", "_gmv"] + (["ord_order_id"] if by_order else [])
+            "_si", "_gmv", "_lines"] + (["ord_order_id"] if by_order else [])
     return bb.select(*cols).unionByName(site.select(*cols))
 
 
@@ -62,7 +62,9 @@ def cohort_sales(src: Sources, cfg: RunConfig) -> DataFrame:
 
 
 def cohort_claims(src: Sources, cfg: RunConfig) -> DataFrame:
-    """Claims by reason on cohort sales (both arms); GMV repeats once per claim.
+    """Claims by reason on cohort sales (both arms).
+
+    Each sale line counts every claim of its order, and its GMV repeats once per claim.
 
     Sales without a claim fall in the NULL-reason group, which is kept only when
     it also holds a claim with a NULL reason.
@@ -75,7 +77,7 @@ def cohort_claims(src: Sources, cfg: RunConfig) -> DataFrame:
     n = F.coalesce(F.col("_n"), F.lit(0))
     out = j.groupBy("tim_day_winning_date", "sit_site_id", "ite_dom_domain_id", "ite_item_id", "site_bb",
                     "cla_reason_detail").agg(
-        F.sum(n).cast("bigint").alias("cant_cases"),
+        F.sum(n * F.col("_lines")).cast("bigint").alias("cant_cases"),
         F.coalesce(F.sum(F.col("_gmv") * F.greatest(n, F.lit(1))), F.lit(0).cast(TOTAL_MONEY)).cast(TOTAL_MONEY)
         .alias("gmv_bb"))
     return out.filter(F.col("cant_cases") > 0)

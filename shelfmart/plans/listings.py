@@ -43,10 +43,9 @@ def listing_snapshot_diff(src: Sources, cfg: RunConfig, old_photo: str = "202001
         *cols, F.when(F.col("photo_id") == old_photo, F.lit("old")).otherwise(F.lit("new")).alias("_side")).distinct()
     agg = []
     for name, c in SNAPSHOT_FIELDS.items():
-        text = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        value = F.struct(F.col(c).cast("string").alias("v"))  # a struct, so that the set keeps NULL as a member
         for side in ("old", "new"):
-            agg.append(F.array_join(F.array_sort(F.collect_set(F.when(F.col("_side") == side, text))), "|")
-                       .alias(f"{name}_{side}"))
+            agg.append(F.sort_array(F.collect_set(F.when(F.col("_side") == side, value))).alias(f"{name}_{side}"))
     agg += [F.max((F.col("_side") == "old").cast("int")).alias("_in_old"),
             F.max((F.col("_side") == "new").cast("int")).alias("_in_new")]
     per = snaps.groupBy("ite_item_id", "sit_site_id").agg(*agg)
@@ -59,6 +58,9 @@ def listing_snapshot_diff(src: Sources, cfg: RunConfig, old_photo: str = "202001
                  F.col(f"{name}_new").alias("new_value")) for name in SNAPSHOT_FIELDS])).alias("d")).select(
         "ite_item_id", "sit_site_id", "d.change", "d.old_value", "d.new_value").filter(
         F.col("old_value") != F.col("new_value"))
+    for side in ("old_value", "new_value"):
+        changes = changes.withColumn(side, F.array_join(
+            F.transform(side, lambda value: F.coalesce(value["v"], F.lit(""))), "|"))
     return presence.unionByName(changes)
 
 

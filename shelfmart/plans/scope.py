@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfmart.functions import parent_product_id, product_key
 from shelfmart.sources import Sources
 
+BROADCAST_DOMAINS = 50_000  # a few MB of names
+
 
 def active_domains(src: Sources) -> DataFrame:
     """Distinct catalog domains of products in active buy-box status.
@@ -26,8 +28,19 @@ def active_domains(src: Sources) -> DataFrame:
 
 
 def active_domain_keys(src: Sources) -> DataFrame:
-    """Non-NULL active domains, the join side of 'domain is active' tests."""
-    return active_domains(src).filter(F.col("dom_domain_id").isNotNull())
+    """Non-NULL active domains, the join side of 'domain is active' tests.
+
+    Domains are few and facts crowd on some of them, so up to ``BROADCAST_DOMAINS`` are
+    read once per run and broadcast, which spares the facts a shuffle on the domain.
+    More of them are joined as any other table.
+    """
+    return src.remember("active_domain_keys", lambda: _broadcast_if_few(
+        active_domains(src).filter(F.col("dom_domain_id").isNotNull())))
+
+
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    rows = keys.limit(BROADCAST_DOMAINS + 1).collect()
+    return keys if len(rows) > BROADCAST_DOMAINS else F.broadcast(keys.sparkSession.createDataFrame(rows, keys.schema))
 
 
 def keep_active_domains(df: DataFrame, src: Sources, col: str = "dom_domain_id") -> DataFrame:

@@ -1,6 +1,8 @@
-WITH RECURSIVE e AS (
-  SELECT sit_site_id, ite_item_id_buybox AS a, ite_item_id AS b FROM item_links
-  UNION SELECT sit_site_id, ite_item_id, ite_item_id_buybox FROM item_links
+WITH RECURSIVE links(catalog_item_id, sit_site_id, ite_item_id, ite_var_id, aud_ins_dt) AS (
+  SELECT * FROM item_links
+), e AS (
+  SELECT sit_site_id, catalog_item_id AS a, ite_item_id AS b FROM links
+  UNION SELECT sit_site_id, ite_item_id, catalog_item_id FROM links
 ), reach AS (
   SELECT sit_site_id, a AS node, a AS other FROM e
   UNION

@@ -1,6 +1,7 @@
 """Repeatable writes of the stored marts (partitioned Parquet folders)."""
 
 from shelfmart.sinks.tables import (
+    finish_update,
     read_table,
     rebuild_table,
     reload_table,
@@ -10,4 +11,5 @@ from shelfmart.sinks.tables import (
     write_clustered,
 )
 
-__all__ = ["read_table", "rebuild_table", "reload_table", "replace_days", "replace_window", "update_days", "write_clustered"]
+__all__ = ["finish_update", "read_table", "rebuild_table", "reload_table", "replace_days", "replace_window",
+           "update_days", "write_clustered"]

@@ -8,6 +8,7 @@ inputs leaves the same files' contents:
   is overwritten with an empty partition, so it reads back empty;
 * ``update_days``    rewrites only the partitions an update touches, staging the
   new rows first because a table cannot be overwritten while it is being read;
+  ``finish_update``  repeats the overwrite of an update that was stopped half-way;
 * ``reload_table``   replaces all rows and keeps the stored schema;
 * ``rebuild_table``  replaces the table and its schema;
 * ``write_clustered`` lays a mart out for lookups: day partitions, rows of one
@@ -20,18 +21,15 @@ order the mart declares.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from shelfmart.jobs.fs import delete, exists, read_text, write_text
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -62,29 +60,54 @@ def replace_window(df: DataFrame, path: str, day_col: str, start: dt.date, end:
     replace_days(df, path, day_col, _days(start, end))
 
 
-def update_days(updated: DataFrame, path: str, day_col: str, staging_root: str) -> list:
-    """Overwrite the day partitions present in ``updated`` with its rows.
+def update_days(updated: DataFrame, path: str, day_col: str, staging_root: str, days: list | None = None) -> list:
+    """Overwrite day partitions of a table with the rows of ``updated``, which usually reads that table.
 
-    ``updated`` usually reads the table at ``path``; it is first written to a new
-    staging folder, then the touched partitions are overwritten from there.
-    Returns the days written.
+    ``days`` are the partitions to replace (None is the partition of rows without a day);
+    those without rows become empty. By default they are the days present in ``updated``.
+    The rows are written to a new staging folder, which is recorded before the table is
+    touched: after a stop, ``finish_update`` completes the overwrite from there. A job calls
+    it before it reads the table. Returns the days written.
     """
     spark = updated.sparkSession
     staging = os.path.join(staging_root, f"stage-{uuid.uuid4().hex[:12]}")
     cols = [c for c in updated.columns if c != day_col]
-    updated.select(*cols, day_col).write.mode("overwrite").partitionBy(day_col).parquet(staging)
-    staged = spark.read.parquet(staging)
-    days = [r[0] for r in staged.select(day_col).distinct().collect()]
-    if days:
-        staged.select(*cols, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            day_col).parquet(path)
+    updated = updated.select(*cols, day_col)
+    updated.write.partitionBy(day_col).parquet(staging)
+    if days is None:
+        days = [r[0] for r in spark.read.schema(updated.schema).parquet(staging).select(day_col).distinct().collect()]
+    record = {"staged": staging, "path": path, "day_col": day_col, "schema": updated.schema.jsonValue(),
+              "days": [None if d is None else d.isoformat() for d in days]}
+    write_text(spark, _pending(staging_root), json.dumps(record) + "\n")
+    finish_update(spark, staging_root)
+    delete(spark, staging)
     return days
 
 
+def _pending(staging_root: str) -> str:
+    return os.path.join(staging_root, "pending.json")
+
+
+def finish_update(spark: SparkSession, staging_root: str) -> None:
+    """Apply the recorded update of ``staging_root``, if one is open. Applying it twice changes nothing."""
+    text = read_text(spark, _pending(staging_root))
+    if not text or not text.endswith("\n"):  # a half-written record: its table is still untouched
+        return
+    record = json.loads(text)
+    path, day_col = record["path"], record["day_col"]
+    staged = spark.read.schema(StructType.fromJson(record["schema"])).parquet(record["staged"])
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+    present = {r[0] and r[0].isoformat() for r in staged.select(day_col).distinct().collect()}
+    for day in set(record["days"]) - present:
+        folder = f"{day_col}={day or '__HIVE_DEFAULT_PARTITION__'}"
+        staged.drop(day_col).limit(0).write.mode("overwrite").parquet(os.path.join(path, folder))
+    write_text(spark, _pending(staging_root), "")
+
+
 def reload_table(df: DataFrame, path: str) -> None:
     """Replace all rows, keeping the stored schema (columns cast to the stored types)."""
     spark = df.sparkSession
-    if _exists(spark, path):
+    if exists(spark, path):
         stored = spark.read.parquet(path).schema
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored])
     df.write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ and a type change fails at the scan instead of silently changing results.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,13 @@ class Sources:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._remembered: dict[str, DataFrame] = {}
+
+    def remember(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A small result derived from the sources, made once per instance."""
+        if name not in self._remembered:
+            self._remembered[name] = make()
+        return self._remembered[name]
 
     def table(self, name: str) -> DataFrame:
         return load_table(self.spark, self.root, name)
@@ -64,7 +72,9 @@ class Sources:
 
     @cached_property
     def item_links(self) -> DataFrame:
-        return self.table("item_links")
+        """Links of catalog listings to the listings they were made from."""
+        links = self.table("item_links")
+        return links.withColumnRenamed(links.columns[0], "catalog_item_id")
 
     @cached_property
     def competitor_prices(self) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.functions import TOTAL_MONEY, sale_value
 from shelfmart.jobs.fs import exists
-from shelfmart.sinks import read_table, update_days
+from shelfmart.sinks import finish_update, read_table, update_days
 from shelfmart.sources.schemas import BIDS, ORDER_CASES, PURCHASE_ORDERS
 
 # Sale lines may arrive this long after their sale day and must still count.
@@ -43,8 +43,11 @@ def _upsert_by_day(batch: DataFrame, table: str, day_col: str, keys: list[str],
                    keep_latest: str | None = None) -> None:
     """Replace the rows of ``keys`` present in ``batch`` inside the touched day partitions."""
     spark = batch.sparkSession
+    finish_update(spark, staging)
+    batch = batch.persist()
     days = [r[0] for r in batch.select(day_col).distinct().collect()]
     if not days:
+        batch.unpersist()
         return
     merged = batch
     if exists(spark, table):
@@ -56,6 +59,7 @@ def _upsert_by_day(batch: DataFrame, table: str, day_col: str, keys: list[str],
         w = Window.partitionBy(*keys).orderBy(F.col(keep_latest).desc())
         merged = merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
     update_days(merged, table, day_col, staging)
+    batch.unpersist()
 
 
 def stream_site_gmv(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelfmart.operators.graphs import ancestor_pairs, connected_components, resolve_roots
+from shelfmart.operators.graphs import connected_components, resolve_roots, subtree_totals
 
 
 def brute_roots(nodes):
@@ -58,18 +58,23 @@ def test_resolve_roots_matches_walks(spark):
         assert got == brute_roots(nodes)
 
 
-def test_ancestor_pairs_is_the_transitive_closure(spark):
+def test_subtree_totals_match_walks_up_the_tree(spark):
     rnd = random.Random(5)
-    parent = {i: (rnd.randrange(i) if i and rnd.random() < 0.8 else None) for i in range(80)}
+    forest = {i: (rnd.randrange(i) if i and rnd.random() < 0.8 else None) for i in range(80)}
+    chain = {1000 + i: 999 + i if i else None for i in range(300)}
+    parent = forest | chain
+    want = {k: [k, 0] for k in parent}
+    for node in parent:
+        up = parent[node]
+        while up is not None:
+            want[up][0] += node
+            want[up][1] += 1
+            up = parent[up]
+    values = spark.createDataFrame([(str(k), k) for k in parent], "k string, value long").select(
+        "k", F.col("value").cast("decimal(38,2)").alias("value"))
     links = spark.createDataFrame([(str(c), str(p)) for c, p in parent.items() if p is not None], "child string, parent string")
-    got = sorted((r.desc, r.anc) for r in ancestor_pairs(links).collect())
-    want = []
-    for c in parent:
-        p = parent[c]
-        while p is not None:
-            want.append((str(c), str(p)))
-            p = parent[p]
-    assert got == sorted(want)
+    got = {int(r.k): [int(r.total), r.descendants] for r in subtree_totals(values, links).collect()}
+    assert got == want
 
 
 def test_connected_components_matches_union_find(spark):

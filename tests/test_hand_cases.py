@@ -8,8 +8,9 @@ import os
 import pytest
 
 from shelfmart.config import RunConfig
-from shelfmart.plans import cancellations, cohort, product_kpis, scorecard, segments
+from shelfmart.plans import cancellations, cohort, listings, product_kpis, scorecard, segments
 from shelfmart.sources import Sources
+from shelfmart.sources.schemas import SCHEMAS
 
 from tests.tables import write_tables
 
@@ -110,13 +111,36 @@ def test_competitor_price_needs_a_qualifying_listing(build):
     assert len(r) == 1 and r[0].precio_vip is None and r[0].precio_comp is None
 
 
+def link(catalog_listing, original):
+    return dict(zip(SCHEMAS["item_links"].names, (catalog_listing, "MLA", original, 0, Y)))
+
+
+def test_each_sale_line_of_an_order_counts_its_claims(build):
+    cohort_item = item(ite_item_id=10, ite_referrer_id=CFG.cohort_referrer_id)
+    sales = [bid(bid_id=i, ord_order_id=order, ite_item_id=listing, ite_variation_id=None, bid_base_current_price=4)
+             for i, (order, listing) in enumerate([(1, 10), (1, 10), (2, 20), (2, 20)])]
+    src = build(item_photos=[cohort_item], bids=sales, item_links=[link(10, 20)],
+                order_cases=[case(1, "claim", order=1, reason="A"), case(2, "claim", order=2, reason="A")])
+    got = {r.site_bb: (r.cant_cases, float(r.gmv_bb)) for r in cohort.cohort_claims(src, CFG).collect()}
+    assert got == {"BB": (2, 8.0), "SITE": (2, 8.0)}
+
+
+def test_snapshot_diff_compares_sets_of_values(build):
+    def both(listing, old, new):
+        return [item(ite_item_id=listing, photo_id=photo, ite_item_title=title)
+                for photo, titles in (("202001", old), ("TODATE", new)) for title in titles]
+    src = build(item_photos=both(1, [None], [""]) + both(2, ["a|b"], ["a", "b"]) + both(3, [None, "a"], ["a", None]))
+    got = {r.ite_item_id: (r.change, r.old_value, r.new_value) for r in listings.listing_snapshot_diff(src, CFG).collect()}
+    assert got == {1: ("title", "", ""), 2: ("title", "a|b", "a|b")}
+
+
 def test_unclaimed_sales_sit_in_the_null_reason_group(build):
     cohort_item = item(ite_item_id=10, ite_referrer_id=CFG.cohort_referrer_id)
     sales = [bid(bid_id=1, ord_order_id=1, bid_base_current_price=10), bid(bid_id=2, ord_order_id=2, bid_base_current_price=5),
              bid(bid_id=3, ord_order_id=3, bid_base_current_price=7)]
     claims = [case(1, "claim", order=1, reason="A"), case(2, "claim", order=1, reason="A"), case(3, "claim", order=3)]
     src = build(item_photos=[cohort_item], bids=sales, order_cases=claims,
-                item_links=[dict(ite_item_id_buybox=99, sit_site_id="MLA", ite_item_id=98, ite_var_id=0, aud_ins_dt=Y)])
+                item_links=[link(99, 98)])
     got = {r.cla_reason_detail: (r.cant_cases, float(r.gmv_bb)) for r in cohort.cohort_claims(src, CFG).collect()}
     assert got == {"A": (2, 20.0), None: (1, 12.0)}
 
@@ -135,7 +159,7 @@ def test_original_listing_sales_match_variation_zero_only(build):
     cohort_item = item(ite_item_id=10, ite_referrer_id=CFG.cohort_referrer_id)
     sales = [bid(bid_id=1, ite_item_id=20, ite_variation_id=None, bid_quantity_ok=3),
              bid(bid_id=2, ite_item_id=20, ite_variation_id=2, bid_quantity_ok=5)]
-    links = [dict(ite_item_id_buybox=10, sit_site_id="MLA", ite_item_id=20, ite_var_id=0, aud_ins_dt=Y)]
+    links = [link(10, 20)]
     src = build(item_photos=[cohort_item], bids=sales, item_links=links)
     got = [(r.ite_item_id, r.site_bb, r.si) for r in cohort.cohort_sales(src, CFG).collect()]
     assert got == [(10, "SITE", 3)]

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmart.jobs.incremental import LATEST_COLUMNS, latest_versions, run_current_bids_upsert
@@ -60,3 +62,51 @@ def test_ingest_quarantines_first_failed_check(spark, scratch):
     ingest_bids(spark, path, valid, quarantine)
     assert spark.read.parquet(valid).count() == 3
     assert spark.read.parquet(quarantine).count() == 7
+
+
+def test_later_deliveries_add_to_stored_days(spark, scratch):
+    valid, quarantine = os.path.join(scratch, "valid"), os.path.join(scratch, "q")
+    deliveries = [[_bid(bid_id=1), _bid(bid_id=2), _bid(bid_id=3, bid_quantity_ok=0)],
+                  [_bid(bid_id=4, aud_ins_dttm=dt.datetime(2020, 1, 20)), _bid(bid_id=5, bid_quantity_ok=0)]]
+    paths = [os.path.join(write_tables(spark, os.path.join(scratch, str(i)), {"bids": rows}), "bids.parquet")
+             for i, rows in enumerate(deliveries)]
+    for path in [*paths, paths[0]]:
+        ingest_bids(spark, path, valid, quarantine)
+    assert sorted(r.bid_id for r in spark.read.parquet(valid).collect()) == [1, 2, 4]
+    assert sorted(r.bid_id for r in spark.read.parquet(quarantine).collect()) == [3, 5]
+
+
+def _stored_lines(spark, scratch, folder, deliveries):
+    table, state = os.path.join(scratch, "t"), os.path.join(scratch, "s")
+    for i, _ in enumerate(deliveries):
+        so_far = [row for rows in deliveries[:i + 1] for row in rows]
+        root = write_tables(spark, os.path.join(scratch, f"{folder}{i}"), {"bids": so_far})
+        run_current_bids_upsert(spark, Sources(spark, root).bids, table, state)
+    return sorted((r.bid_id, r.tim_day_winning_date and r.tim_day_winning_date.day, r.bid_quantity_ok)
+                  for r in read_table(spark, table, LATEST_COLUMNS).collect())
+
+
+def test_upsert_takes_later_lines_of_a_merged_month_and_moves_lines_between_days(spark, scratch):
+    first = [_bid(bid_id=1), _bid(bid_id=4, tim_day_winning_date=None), _bid(bid_id=5, aud_ins_dttm=None)]
+    second = [_bid(bid_id=2), _bid(bid_id=4, aud_ins_dttm=dt.datetime(2020, 1, 7))]
+    third = [_bid(bid_id=1, tim_day_winning_date=dt.date(2020, 1, 6), bid_quantity_ok=9, aud_ins_dttm=dt.datetime(2020, 2, 1))]
+    assert _stored_lines(spark, scratch, "d", [first, second, third]) == [(1, 6, 9), (2, 5, 1), (4, 5, 1), (5, 5, 1)]
+
+
+def test_a_stop_inside_the_overwrite_is_completed_by_the_next_run(spark, scratch, monkeypatch):
+    from shelfmart.sinks import tables
+    table, staging = os.path.join(scratch, "t"), os.path.join(scratch, "staging")
+    old = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (2, dt.date(2020, 1, 2))], "v int, day date")
+    old.write.partitionBy("day").parquet(table)
+
+    def stop(*_):
+        shutil.rmtree(os.path.join(table, "day=2020-01-01"))  # the state between removing and renaming a partition
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "finish_update", stop)
+        with pytest.raises(KeyboardInterrupt):
+            tables.update_days(spark.read.parquet(table).withColumn("v", F.col("v") + 10).filter("v = 11"), table, "day", staging)
+    tables.finish_update(spark, staging)
+    tables.finish_update(spark, staging)
+    assert sorted(r.v for r in spark.read.parquet(table).collect()) == [2, 11]
