@@ -22,7 +22,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
@@ -94,6 +94,29 @@ def cancellation_risk(src: Sources, cfg: RunConfig) -> DataFrame:
     return scored.select("odr_order_id", vector_to_array("probability")[1].alias("score"))
 
 
+def seller_history(src: Sources, cfg: RunConfig, wanted: DataFrame) -> DataFrame:
+    """Sales and supply of each wanted (seller, day) over all earlier days, that day excluded.
+
+    The window runs over one seller's daily totals, at most one row per day.
+    """
+    seller, zero = "cus_cust_id_sel", F.lit(0).cast("bigint")
+    names = ["lines", "flagged", "bb", "supply", "supply_rows"]
+    sales = src.bids.filter(current_photo(cfg) & (F.col("ite_gmv_flag") == 1)).groupBy(
+        seller, F.col("tim_day_winning_date").alias("tim_day")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("ite_catalog_listing").alias("flagged"),
+        F.sum("ite_catalog_listing").alias("bb"), zero.alias("supply"), zero.alias("supply_rows"))
+    supply = src.live_listings.groupBy(seller, "tim_day").agg(
+        zero.alias("lines"), zero.alias("flagged"), zero.alias("bb"), F.sum("livelistings").alias("supply"),
+        F.count("livelistings").alias("supply_rows"))
+    asked = wanted.distinct().select(seller, "tim_day", *[zero.alias(n) for n in names])
+    days = sales.unionByName(supply).unionByName(asked).groupBy(seller, "tim_day").agg(*[F.sum(n).alias(n) for n in names])
+    before = Window.partitionBy(seller).orderBy(F.unix_date("tim_day")).rangeBetween(Window.unboundedPreceding, -1)
+    past = days.select(seller, "tim_day", *[F.sum(n).over(before).alias(n) for n in names])
+    return past.select(seller, "tim_day", F.log1p("lines").alias("seller_log_lines"),
+                       F.try_divide("bb", "flagged").alias("seller_bb_share"),
+                       F.log1p(F.try_divide("supply", "supply_rows")).alias("seller_log_supply"))
+
+
 def optin_features(src: Sources, cfg: RunConfig, first: dt.date, last: dt.date) -> DataFrame:
     """Per eligible, ready, not yet competing variation and day: history and seller features,
     and whether it competes on any of the next seven days."""
@@ -123,13 +146,8 @@ def optin_features(src: Sources, cfg: RunConfig, first: dt.date, last: dt.date)
                     & F.col("_p_day").between(F.date_sub("tim_day", 14), F.date_sub("tim_day", 1)), "left").groupBy(
         *keys).agg(F.count("_p_day").alias("days_seen_14"), F.coalesce(F.sum("_p_ready"), F.lit(0)).alias("ready_days_14"),
                    F.coalesce(F.sum("_p_comp"), F.lit(0)).alias("competing_days_14"))
-    sales = src.bids.filter(current_photo(cfg) & (F.col("ite_gmv_flag") == 1)).groupBy(
-        F.col("cus_cust_id_sel").alias("_s_seller")).agg(F.log1p(F.count(F.lit(1))).alias("seller_log_lines"),
-                                                         F.avg("ite_catalog_listing").alias("seller_bb_share"))
-    supply = src.live_listings.groupBy(F.col("cus_cust_id_sel").alias("_l_seller")).agg(
-        F.log1p(F.avg("livelistings")).alias("seller_log_supply"))
-    out = out.join(hist, keys, "left").join(sales, out["cus_cust_id_sel"] == sales["_s_seller"], "left").join(
-        supply, out["cus_cust_id_sel"] == supply["_l_seller"], "left")
+    sellers = seller_history(src, cfg, cand.select("cus_cust_id_sel", "tim_day"))
+    out = out.join(hist, keys, "left").join(sellers, ["cus_cust_id_sel", "tim_day"], "left")
     return out.fillna(0, subset=["days_seen_14", "ready_days_14", "competing_days_14", "seller_log_lines",
                                  "seller_bb_share", "seller_log_supply"]).withColumn("var_is_base",
                                                                                      (F.col("ite_var_id") == 0).cast("int"))

@@ -49,6 +49,17 @@ def test_demand_forecast_backtest(spark, sf001):
     assert err.model < err.zero and err.model < err.naive
 
 
+def test_seller_history_ignores_the_day_itself_and_later_days(spark, sf0001):
+    cfg, whole, cut = RunConfig(), Sources(spark, sf0001), Sources(spark, sf0001)
+    day = cfg.days_back(10)
+    cut.bids = cut.bids.filter(F.col("tim_day_winning_date") < F.lit(day))
+    cut.live_listings = cut.live_listings.filter(F.col("tim_day") < F.lit(day))
+    wanted = whole.bids.select("cus_cust_id_sel", F.lit(day).alias("tim_day")).distinct()
+    rows = [sorted(models.seller_history(src, cfg, wanted).filter(F.col("tim_day") == F.lit(day)).dropna().collect())
+            for src in (whole, cut)]
+    assert rows[0] == rows[1] and rows[0]
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
