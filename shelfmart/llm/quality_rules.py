@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmart.llm.boosted_trees import Trees, fit_trees
-from shelfmart.llm.common import texts
+from shelfmart.llm.common import labelled_sample, texts
 from shelfmart.llm.linear import best_threshold, sigmoid
 
 SAMPLE = 20_000
@@ -69,10 +69,7 @@ def train_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tup
     They are fitted to at most ``sample`` labelled documents, chosen by a hash of their
     ids, of which a quarter sets the limit. None without both answers.
     """
-    known = labels.dropna(subset=["doc_id", "quality"]).dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_id"), "quality")
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("double").alias("quality"))
+    rows = labelled_sample(docs, labels, ["quality"], sample).withColumn("quality", F.col("quality").cast("double"))
 
     def measure(batches):
         for batch in batches:

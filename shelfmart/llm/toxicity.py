@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmart.llm.common import staged, texts
+from shelfmart.llm.common import labelled_sample, staged, texts
 from shelfmart.llm.linear import best_threshold, fit_logistic, out_of_fold, predict
 
 #: Most labelled documents that the models are fitted to.
@@ -60,10 +60,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
     a null label leaves its document out. Without labelled documents, or for a category
     without both values, every probability is that of the sample.
     """
-    known = labels.dropna(subset=["doc_id", *categories]).dropDuplicates(["doc_id"]).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_id"), *categories)
-    rows = staged(docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id")).select(
-        "doc_id", F.coalesce("text", F.lit("")).alias("text"), *[F.col(c).cast("int").alias(c) for c in categories]), "labelled")
+    rows = staged(labelled_sample(docs, labels, categories, sample).select(
+        "doc_id", "text", *[F.col(c).cast("int").alias(c) for c in categories]), "labelled")
 
     def count(batches):
         totals = [Counter() for _ in range(len(categories) + 1)]
