@@ -9,10 +9,13 @@ from shelfmart.sources.flatten import order_table, orders_payments_flatten
 
 
 def write_orders_and_payments(spark: SparkSession, root: str, orders_out: str, payments_out: str) -> None:
-    """Write one row per order, and the payment rows partitioned by their move date."""
+    """Write one row per order, and the payment rows partitioned by their move date.
+
+    Both tables are replaced as a whole, so dates without payments any more are gone.
+    """
     src = Sources(spark, root)
     order_table(src).write.mode("overwrite").parquet(orders_out)
     pays = orders_payments_flatten(src).filter("pay_payment_id IS NOT NULL")
     cols = [c for c in pays.columns if c != "pay_move_date"]
-    pays.select(*cols, "pay_move_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    pays.select(*cols, "pay_move_date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "pay_move_date").parquet(payments_out)

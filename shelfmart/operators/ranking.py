@@ -29,12 +29,20 @@ def top_k_with_ties(df: DataFrame, group_cols: list[str], value_col: str, k: int
 def exact_median(values: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count).
 
-    Values are first counted per distinct value, so the aggregate's state holds one
-    entry per distinct value of a group, not one per row.
+    Equal values are counted first. Running totals of the counts, in a sort that can
+    spill, then tell which values lie in the middle, so no group has to fit in memory.
     """
-    counted = values.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_freq"))
-    return counted.groupBy(*group_cols).agg(
-        F.expr(f"percentile(CAST(`{value_col}` AS DOUBLE), 0.5, _freq)").alias(out_col))
+    counted = values.groupBy(*group_cols, value_col).agg(F.count(value_col).alias("_freq"))
+    group = Window.partitionBy(*group_cols)
+    ranked = counted.withColumn("_upto", F.sum("_freq").over(group.orderBy(value_col))).withColumn(
+        "_n", F.sum("_freq").over(group))
+
+    def value_at(rank: Column) -> Column:
+        held = (F.col("_upto") - F.col("_freq") < rank) & (rank <= F.col("_upto"))
+        return F.sum(F.when(held, F.col(value_col).cast("double")))
+
+    middle = (value_at(F.floor((F.col("_n") + 1) / 2)) + value_at(F.floor(F.col("_n") / 2) + 1)) / 2
+    return ranked.groupBy(*group_cols).agg(middle.alias(out_col))
 
 
 def ratio(num: Column, den: Column) -> Column:

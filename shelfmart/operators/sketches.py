@@ -1,6 +1,6 @@
 """Frequent-items summaries (Misra–Gries) that merge across partitions.
 
-Each partition keeps at most ``k`` counters per group: it sums its own rows per
+Each partition keeps at most ``k`` counters per group: it adds each batch of rows per
 item, then subtracts the (k+1)-th largest count from every counter and drops the
 non-positive ones. Summaries merge by adding counters per item (a distributed
 aggregation) and reducing once more; every reduction removes at least (k+1)
@@ -34,26 +34,31 @@ def _reduce(counts: pd.DataFrame, group: str, item: str, weight: str, k: int) ->
 def frequent_items(df: DataFrame, group: str, item: str, weight: str, k: int) -> DataFrame:
     """Misra–Gries estimates of per-group item weights, at most k items per group.
 
-    Returns (group, item, est) with exact − N/(k+1) ≤ est ≤ exact.
+    Returns (group, item, est, total) with exact − N/(k+1) ≤ est ≤ exact; total is N, the
+    exact weight of the whole group, which the summaries carry along.
     """
-    schema = T.StructType([df.schema[group], df.schema[item], T.StructField("est", T.LongType())])
+    schema = T.StructType([df.schema[group], T.StructField(item, df.schema[item].dataType), T.StructField("est", T.LongType()),
+                           T.StructField("total", T.LongType())])
 
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        rows = pd.concat(parts)
-        summed = rows.groupby([group, item], dropna=False, sort=False)[weight].sum().reset_index()
-        reduced = _reduce(summed, group, item, weight, k)
-        yield reduced.rename(columns={weight: "est"}).astype({"est": "int64"})
+        counters = totals = None
+        for batch in batches:
+            if len(batch):
+                summed = pd.concat([counters, batch]).groupby([group, item], dropna=False, sort=False)[weight].sum()
+                counters = _reduce(summed.reset_index(), group, item, weight, k)
+                totals = pd.concat([totals, batch[[group, weight]]]).groupby(group, dropna=False)[weight].sum().reset_index()
+        if counters is not None:
+            yield counters.rename(columns={weight: "est"}).astype({"est": "int64"}).assign(total=0)
+            yield totals.rename(columns={weight: "total"}).assign(**{item: None, "est": 0})[[group, item, "est", "total"]]
 
     local = df.select(group, item, F.col(weight).cast("long").alias(weight)).filter(F.col(weight).isNotNull())
     local = local.mapInPandas(per_partition, schema)
-    merged = local.groupBy(group, item).agg(F.sum("est").alias("est"))
+    merged = local.groupBy(group, item).agg(F.sum("est").alias("est"), F.sum("total").alias("total"))
     # Final reduction: subtract each group's (k+1)-th largest merged counter.
     cutoff = top_k_with_ties(merged, [group], "est", k + 1, id_cols=[item]).groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("est").alias("_cut"))
-    j = merged.join(cutoff, group, "left")
+    totals = merged.groupBy(group).agg(F.sum("total").alias("total"))
+    j = merged.drop("total").join(cutoff, group, "left").join(totals, group, "left")
     over = F.col("_n") > k
     est = F.when(over, F.col("est") - F.col("_cut")).otherwise(F.col("est"))
-    return j.select(group, item, est.cast("long").alias("est")).filter(F.col("est") > 0)
+    return j.select(group, item, est.cast("long").alias("est"), "total").filter(F.col("est") > 0)

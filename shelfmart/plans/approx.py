@@ -46,7 +46,5 @@ def approx_heavy_sellers(src: Sources, cfg: RunConfig, phi: float = 0.01, eps: f
     sales = _month_counted(src, cfg).select("sit_site_id", "cus_cust_id_sel", "bid_quantity_ok")
     k = math.ceil(1.0 / eps)
     est = frequent_items(sales, "sit_site_id", "cus_cust_id_sel", "bid_quantity_ok", k)
-    totals = sales.groupBy("sit_site_id").agg(F.sum("bid_quantity_ok").alias("_n"))
-    j = est.join(totals, "sit_site_id")
-    return j.filter(F.col("est") >= F.lit(phi - eps) * F.col("_n")).select(
+    return est.filter(F.col("sit_site_id").isNotNull() & (F.col("est") >= F.lit(phi - eps) * F.col("total"))).select(
         "sit_site_id", "cus_cust_id_sel", F.col("est").alias("est_units"))

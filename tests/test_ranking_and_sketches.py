@@ -26,10 +26,10 @@ def test_top_k_with_ties_keeps_boundary_ties(spark):
 
 
 def test_exact_median_even_and_odd(spark):
-    rows = [("a", 1.0), ("a", 3.0), ("a", 3.0), ("a", 10.0), ("b", 4.0), ("b", 1.0), ("b", 2.0)]
+    rows = [("a", 1.0), ("a", 3.0), ("a", 3.0), ("a", 10.0), ("b", 4.0), ("b", 1.0), ("b", 2.0), ("b", None), ("c", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
-    assert got == {"a": statistics.median([1, 3, 3, 10]), "b": 2.0}
+    assert got == {"a": statistics.median([1, 3, 3, 10]), "b": 2.0, "c": None}
 
 
 def test_frequent_items_error_bound(spark):
@@ -40,7 +40,9 @@ def test_frequent_items_error_bound(spark):
         rows += [(site, rnd.randrange(2, 500), rnd.randint(1, 5)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "site string, seller long, units long").repartition(6)
     k = 20
-    est = {(r.site, r.seller): r.est for r in frequent_items(df, "site", "seller", "units", k).collect()}
+    found = frequent_items(df, "site", "seller", "units", k).collect()
+    est = {(r.site, r.seller): r.est for r in found}
+    assert {(r.site, r.total) for r in found} == {(site, sum(u for s, _, u in rows if s == site)) for site in ("MLA", "MLB")}
     for site in ("MLA", "MLB"):
         exact = {}
         for s, sel, u in rows:

@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
-from shelfmart.jobs.refresh import STORED_MARTS, run_nightly_refresh
-from shelfmart.sinks import read_table, replace_days, update_days
+from shelfmart.jobs.exports import write_orders_and_payments
+from shelfmart.jobs.refresh import STORED_MARTS, backfill_product_kpis, run_nightly_refresh
+from shelfmart.queries import product_kpis_order_restatement
+from shelfmart.sinks import read_table, replace_days, update_days, write_clustered
 
 from tests.compare import rows_of_spark
 
@@ -73,3 +75,37 @@ def test_restatement_sets_counters_only_on_matched_rows(spark, sf0001, scratch):
     mart = spark.read.parquet(os.path.join(wh, "product_daily_kpis"))
     assert mart.count() == before
     assert mart.filter(F.col("orders_totales").isNotNull()).count() <= res.rows
+
+
+def test_backfilled_history_is_the_restated_mart(spark, sf0001, scratch):
+    n = backfill_product_kpis(spark, sf0001, scratch)
+    want = product_kpis_order_restatement(spark, sf0001)
+    got = read_table(spark, os.path.join(scratch, "product_daily_kpis"), want.columns)
+    assert n == got.count() > 0 and rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_backfill_leaves_other_days(spark, sf0001, scratch):
+    cfg = RunConfig()
+    path = os.path.join(scratch, "product_daily_kpis")
+    backfill_product_kpis(spark, sf0001, scratch, first=cfg.days_back(4))
+    before = rows_of_spark(read_table(spark, path))
+    backfill_product_kpis(spark, sf0001, scratch, first=cfg.days_back(3), last=cfg.days_back(2))
+    assert rows_of_spark(read_table(spark, path)) == before
+
+
+def test_stored_payments_are_replaced_as_a_whole(spark, sf0001, scratch):
+    orders, payments = os.path.join(scratch, "orders"), os.path.join(scratch, "payments")
+    stale = spark.createDataFrame([(1, dt.date(1999, 1, 1))], "pay_payment_id long, pay_move_date date")
+    stale.write.partitionBy("pay_move_date").parquet(payments)
+    write_orders_and_payments(spark, sf0001, orders, payments)
+    stored = spark.read.parquet(payments)
+    assert stored.count() > 0 and stored.filter("pay_move_date = '1999-01-01'").count() == 0
+    assert stored.join(spark.read.parquet(orders), "odr_order_id", "left_anti").count() == 0
+
+
+def test_clustered_rows_of_a_key_share_a_file(spark, scratch):
+    df = spark.range(2000).selectExpr("date_add(date'2020-01-01', cast(id % 3 as int)) day", "id % 40 k", "id v").repartition(5)
+    write_clustered(df, scratch + "/t", "day", ["k"])
+    stored = spark.read.parquet(scratch + "/t").withColumn("file", F.col("_metadata.file_path"))
+    assert stored.count() == 2000
+    assert stored.groupBy("day", "k").agg(F.countDistinct("file").alias("n")).filter("n > 1").count() == 0
