@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmart.operators.ranking import top_k_with_ties
+from shelfmart.session import shared_dir
 
 
 def _reduce(counts: pd.DataFrame, group: str, item: str, weight: str, k: int) -> pd.DataFrame:
@@ -54,6 +55,8 @@ def frequent_items(df: DataFrame, group: str, item: str, weight: str, k: int) ->
     local = df.select(group, item, F.col(weight).cast("long").alias(weight)).filter(F.col(weight).isNotNull())
     local = local.mapInPandas(per_partition, schema)
     merged = local.groupBy(group, item).agg(F.sum("est").alias("est"), F.sum("total").alias("total"))
+    shared_dir(df.sparkSession)  # the summaries are small, and three steps read them
+    merged = merged.checkpoint()
     # Final reduction: subtract each group's (k+1)-th largest merged counter.
     cutoff = top_k_with_ties(merged, [group], "est", k + 1, id_cols=[item]).groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("est").alias("_cut"))
