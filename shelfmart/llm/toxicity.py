@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from zlib import crc32
 
 import numpy as np
@@ -73,8 +75,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
                 for total, flag in zip(totals[1:], flags):
                     if flag:
                         total.update(found)
-        # A feature that never comes with a category can't speak for one.
-        names = list(set().union(*totals[1:]))
+        names = list(totals[0])
         for i in range(0, len(names), 50_000):
             part = names[i:i + 50_000]
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.string()), *(pa.array([t[n] for n in part], pa.int64()) for t in totals)],
@@ -82,8 +83,10 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sampl
 
     shape = ", ".join(["feature string", "documents long", *(f"`{c}` long" for c in categories)])
     totals = rows.agg(F.count(F.lit(1)).alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in categories]).first()
+    # A feature that never comes with a category can't speak for one. Only the totals of all tasks tell.
+    speaks = reduce(or_, [F.col(c) > 0 for c in categories])
     counts = staged(rows.mapInArrow(count, shape).groupBy("feature").agg(
-        *[F.sum(c).alias(c) for c in ["documents", *categories]]), "feature-counts")
+        *[F.sum(c).alias(c) for c in ["documents", *categories]]).filter(speaks), "feature-counts")
     chosen: set[str] = set()
     for c in categories:
         if 0 < totals[c] < totals["n"]:

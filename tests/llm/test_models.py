@@ -51,6 +51,17 @@ def test_later_models_see_earlier_categories(spark):
     assert [len(w) for w in chain.weights] == [len(chain.places) + 1, len(chain.places) + 2]
 
 
+def test_chosen_features_dont_depend_on_the_tasks(spark, monkeypatch):
+    docs, labels, _ = labelled(spark, 400)
+    rarely_toxic = labels.filter("toxic = 0 OR doc_id % 8 = 0")
+    monkeypatch.setattr(toxicity, "FEATURES", 40)
+    chosen = []
+    for tasks in (1, 20):
+        monkeypatch.setattr(toxicity, "staged", lambda df, name, n=tasks: df.repartition(n, df.columns[0]).cache())
+        chosen.append(toxicity.train_chain(docs, rarely_toxic, CATEGORIES).places)
+    assert chosen[0] == chosen[1]
+
+
 def test_toxicity_of_odd_tables(spark, odd, empty):
     _, labels, _ = labelled(spark, 100)
     for docs in (odd, odd.unionByName(odd), empty):
