@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmart.llm import (bpe_codec, quality_rules, secret_scan, simhash, source_mix, token_counts, token_files, toxicity,
+from shelfmart.llm import (bpe_codec, chat_format, hard_negatives, lexical_search, quality_rules, secret_scan, simhash, source_mix, token_counts, token_files, toxicity,
                            warc)
-from shelfmart.llm.common import read_table
+from shelfmart.llm.common import read_table, staged
 from shelfmart.llm.vocabulary import tokenizer_file
 from shelfmart.session import scratch_path
 
@@ -75,3 +75,23 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Record of every page in the web archives, in order of URL and time."""
     found = warc.archive_pages(spark, read_table(spark, folder, "pages"), scratch_path(spark, "archives"), CAPTURED_AT)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def conversation_texts(conversations: DataFrame) -> DataFrame:
+    """Sizes and digests of every conversation's turns and learned text, read back from the formatted texts."""
+    written = staged(chat_format.format_conversations(conversations), "conversations")
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return chat_format.read_conversations(written).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.col("n_chars").alias("formatted_chars"))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest positives of every fiftieth row."""
+    return hard_negatives.mine_negatives(embeddings, F.col("vec_id") % 50 == 0)
