@@ -30,13 +30,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], most: int) -> DataFrame:
-    """doc_id, text and the label ``columns`` of at most ``most`` documents, chosen by a hash of their ids.
+    """doc_id, text and the label ``columns`` of at most ``most`` of ``docs``, chosen by a hash of their ids.
 
-    A null label leaves its document out. However often an id is repeated, it has one row,
-    with the smallest of its labels and texts; a null text counts as empty.
+    Labels of other documents don't count towards ``most``. A null label leaves its document
+    out. However often an id is repeated, it has one row, with the smallest of its labels and
+    texts; a null text counts as empty.
     """
-    known = labels.dropna(subset=["doc_id", *columns]).groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("marks")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(most).select(F.col("doc_id").alias("_id"), "marks.*")
+    marks = labels.dropna(subset=["doc_id", *columns]).groupBy("doc_id").agg(F.min(F.struct(*columns)).alias("marks"))
+    known = docs.select("doc_id").distinct().join(marks, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    known = known.select(F.col("doc_id").alias("_id"), "marks.*")
     rows = texts(docs).join(F.broadcast(known), F.col("doc_id") == F.col("_id"))
     return rows.groupBy("doc_id", *columns).agg(F.min("text").alias("text"))
 

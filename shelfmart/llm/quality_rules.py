@@ -93,8 +93,8 @@ def apply_rules(docs: DataFrame, model: tuple[Trees, float] | None) -> DataFrame
     """Statistics of every document and whether it is kept.
 
     Returns doc_id, COUNTS, base_failed (too few words, or too many of them in repeated
-    windows), quality (the trees' probability that the text is good, null without a model)
-    and kept: not base_failed, and good enough for the model. One row for each input row;
+    windows), kept (not base_failed, and good enough for the model) and quality (the trees'
+    probability that the text is good, null without a model). One row for each input row;
     a null or empty text fails.
     """
     def measure(batches):
@@ -109,4 +109,5 @@ def apply_rules(docs: DataFrame, model: tuple[Trees, float] | None) -> DataFrame
     rows = texts(docs).mapInArrow(measure, ", ".join([f"doc_id {kind}", *(f"{c} long" for c in COUNTS), "quality double"]))
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     good = F.col("quality") > model[1] if model else F.lit(True)
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & good)
+    return rows.withColumn("base_failed", failed).select(
+        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & good).alias("kept"), "quality")

@@ -23,9 +23,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file(BYTE_BPE))
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Number, places and a digest of the places of secrets in every document."""
-    found = secret_scan.scan_documents(read_table(spark, folder, "documents"), scratch_path(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Number, places and a digest of the places of secrets in every document.
+
+    With the ledger folder of earlier runs, only texts that it lacks are scanned.
+    """
+    found = secret_scan.scan_documents(read_table(spark, folder, "documents"), ledger or scratch_path(spark, "secret-ledger"))
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("spans", lambda s: s["kind"])
     counts = {f"n_{k}": F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in secret_scan.KINDS}

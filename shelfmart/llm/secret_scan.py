@@ -84,13 +84,13 @@ def redact_documents(docs: DataFrame, ledger: str, mask: str = "[SECRET]") -> Da
     # Overlapping findings are masked together; the text between them is kept.
     def step(done, span):
         return F.struct(F.concat(done["text"], F.when(span["start"] >= done["at"], F.concat(
-            F.substr(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit(mask))).otherwise(F.lit(""))).alias("text"),
+            F.substr(F.col("doc.text"), done["at"] + 1, span["start"] - done["at"]), F.lit(mask))).otherwise(F.lit(""))).alias("text"),
             F.greatest(done["at"], span["end"]).alias("at"))
 
-    masked = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step,
-                         lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
-    rows = docs.withColumn("_blob", F.sha2("text", 256)).join(
-        dirty.select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")), "_blob", "left")
-    rows = rows.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text")))
-    size = F.when(F.size("_spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return rows.withColumn("n_chars", size).select(*docs.columns)
+    masked = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), step,
+                         lambda done: F.concat(done["text"], F.substr(F.col("doc.text"), done["at"] + 1)))
+    # A document travels as one struct, so that its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.sha2("text", 256).alias("blob")).join(dirty, "blob", "left")
+    found = rows.select(F.when(F.size("spans") > 0, F.col("doc").withField("text", masked)).otherwise(F.col("doc")).alias("doc"), "spans")
+    size = F.length("doc.text").cast(docs.schema["n_chars"].dataType)
+    return found.select(F.when(F.size("spans") > 0, F.col("doc").withField("n_chars", size)).otherwise(F.col("doc")).alias("doc")).select("doc.*")

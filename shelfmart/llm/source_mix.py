@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.llm.common import staged
@@ -61,28 +61,26 @@ def _settle_group(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
-    """How often the mix takes each document.
+def _shares(sized: DataFrame, weights: tuple[float, ...], most_copies: int, seed: int) -> DataFrame:
+    """How often the mix takes the rows of each doc_id, source and size.
 
-    Size is the number of words between ASCII white space. Sources in code-point order,
-    null last, weigh ``weights`` in turn and share all words; none gives more than
-    ``most_copies`` times its size. Returns doc_id, size, source_size, target, copies and
-    taken (copies times size), one row for each input row. Documents without words are
-    taken once. A source's taken words differ from its target by half its largest document
-    at most. Equal inputs give equal results; repeated rows are sampled as one.
+    Returns these columns, rows (how many there are), source_size, target, copies (that each
+    row gets) and extra (rows that get one more).
     """
-    sized = staged(docs.select("doc_id", "source", F.coalesce(
-        F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     # A row for each source, however many documents there are.
     sources = sorted(map(tuple, sized.groupBy("source").agg(F.sum("size"), F.count(F.lit(1))).collect()),
                      key=lambda r: (r[0] is None, (r[0] or "").encode("utf-32-be")))
     targets = source_targets([r[1] for r in sources], [weights[i % len(weights)] for i in range(len(sources))], most_copies)
-    plan = docs.sparkSession.createDataFrame(
+    plan = sized.sparkSession.createDataFrame(
         [(name, size, target, target / size if size else 0.0, 1 + count // GROUP)
          for (name, size, count), target in zip(sources, targets)],
         "plan_source string, source_size long, target double, rate double, groups long")
-    rows = sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
-    rows = rows.withColumn("part", F.col("rate") - F.floor("rate"))
+    rows = sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows"))
+    rows = rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("plan_source"))).drop("plan_source")
+    # Of equal rows together, a whole number is certain to get one more copy; chance decides on one row at most.
+    wanted = F.when(F.col("size") > 0, F.col("rows") * (F.col("rate") - F.floor("rate"))).otherwise(0.0)
+    rows = rows.withColumn("wanted", wanted).withColumn("part", F.col("wanted") - F.floor("wanted")).withColumn(
+        "row", F.xxhash64("doc_id", "source", "size"))
 
     def level(open_rows: DataFrame, groups, n: int) -> DataFrame:
         dealt = open_rows.withColumn("group", F.pmod(F.xxhash64("row", F.lit(n)), groups)).withColumn(
@@ -91,8 +89,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copi
         return staged(dealt.withColumn("open", F.lit(True)).groupBy("source", "group").applyInPandas(
             lambda g: _settle_group(g)[["source", "row", "size", "part", "open", "groups"]], shape), f"mix-level-{n}")
 
-    whole = rows.filter((F.col("size") > 0) & (F.col("part") > 0)).select(
-        "source", F.xxhash64("doc_id", "source", "size").alias("row"), "size", "part", "groups").dropDuplicates(["row"])
+    whole = rows.filter("part > 0").select("source", "row", "size", "part", "groups").dropDuplicates(["row"])
     settled, most_groups, n = [], max([1, *(1 + r[2] // GROUP for r in sources)]), 0
     left = level(whole, F.col("groups"), n)
     while most_groups > 1:
@@ -101,17 +98,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copi
         left = level(left.filter("open"), F.lit(most_groups), n)
     # One document of each source may still be open: it goes to the nearer side.
     settled.append(left)
-    decided = settled[0].select("row", F.round("part").alias("extra"))
+    decided = settled[0].select("row", F.round("part").alias("drawn"))
     for s in settled[1:]:
-        decided = decided.unionByName(s.select("row", F.round("part").alias("extra")))
-    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.floor("rate") + F.coalesce("extra", F.lit(0))).cast("long")
-    return rows.withColumn("row", F.xxhash64("doc_id", "source", "size")).join(decided, "row", "left").select(
-        "doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
-
-
-def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The documents that the mix takes, each as often as it takes it; rows of one id alike."""
-    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.max("copies").alias("copies")).filter("copies > 0")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(*docs.columns)
+        decided = decided.unionByName(s.select("row", F.round("part").alias("drawn")))
+    copies = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.floor("rate"))
+    extra = F.floor("wanted") + F.coalesce("drawn", F.lit(0))
+    return rows.join(decided, "row", "left").select(
+        "doc_id", "source", "size", "rows", "source_size", "target", copies.cast("long").alias("copies"), extra.cast("long").alias("extra"))
+
+
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """How often the mix takes each document.
+
+    Size is the number of words between ASCII white space. Sources in code-point order,
+    null last, weigh ``weights`` in turn and share all words; none gives more than
+    ``most_copies`` times its size. Returns doc_id, size, source_size, target, taken (copies
+    times size) and copies, one row for each input row. Documents without words are taken
+    once. A source's taken words differ from its target by half its largest document at
+    most, however often rows are repeated or lack an id. Equal inputs give equal results.
+    """
+    sized = staged(docs.select("doc_id", "source", _size().alias("size")), "mix-sizes")
+    each = _shares(sized, weights, most_copies, seed).withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
+    copies = F.col("copies") + (F.col("nth") <= F.col("extra")).cast("long")
+    return each.withColumn("copies", copies).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def take_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """The documents that ``mix_sources`` takes, each as often as it takes it."""
+    sized = staged(docs.select("doc_id", "source", _size().alias("size")), "mix-sizes")
+    keys = ["doc_id", "source", "size"]
+    shares = _shares(sized, weights, most_copies, seed).select(F.xxhash64(*keys).alias("key"), F.struct(*keys).alias("of"), "copies", "extra")
+    # A document travels as one struct, so that its columns may have any names.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.struct("doc_id", "source", _size().alias("size")).alias("held"))
+    rows = rows.withColumn("key", F.xxhash64("held.doc_id", "held.source", "held.size")).join(shares, "key").filter(
+        F.col("held").eqNullSafe(F.col("of")))
+    nth = F.row_number().over(Window.partitionBy("key", "held").orderBy(F.xxhash64("doc.text")))
+    times = F.col("copies") + (F.col("nth") <= F.col("extra")).cast("long")
+    return rows.withColumn("nth", nth).select("doc", F.explode(F.array_repeat(F.lit(1), times.cast("int")))).select("doc.*")

@@ -169,3 +169,27 @@ def test_pairing_gives_each_document_its_own_chance():
     size, part = np.array([3, 5, 8, 13, 2, 9.0]), np.array([0.2, 0.5, 0.7, 0.4, 0.9, 0.3])
     mean = np.mean([source_mix.settle(size, part, s)[0] for s in range(4000)], axis=0)
     assert np.abs(mean - part).max() < 0.04
+
+
+def test_mix_meets_its_targets_with_repeated_rows_and_missing_ids(spark):
+    # Made up: a source of copies of one row, one without ids, and one of single documents.
+    rows = [(1, "ten " * 10, "copies")] * 300 + [(None, "ten " * 10, "none")] * 300 + [(i, "ten " * 10, "z") for i in range(2, 302)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = source_mix.mix_sources(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("size").alias("n")).collect()
+    assert sum(r["n"] for r in found) == 900
+    got = {r["target"]: r["taken"] for r in found}
+    assert len(got) == 3 and all(abs(target - taken) <= 6 for target, taken in got.items())
+    out = source_mix.take_mix(docs).groupBy("source").count().collect()
+    assert sorted(10 * r["count"] for r in out) == sorted(got.values())
+
+
+def test_column_names_of_other_steps_stay(spark, scratch):
+    names = ["copies", "_copy", "nth", "doc", "held", "key", "extra", "_spans", "_blob", "blob", "spans"]
+    # A credential made up for the test.
+    docs = spark.createDataFrame([(i, f"token=madeup{i} " * 3, "en", "a", 0, *names) for i in range(20)],
+                                 ["doc_id", "text", "lang", "source", "n_chars", *names])
+    mixed = source_mix.take_mix(docs)
+    hidden = secret_scan.redact_documents(docs, scratch + "/ledger")
+    for out in (mixed, hidden):
+        assert out.columns == docs.columns and [tuple(r) for r in out.select(*names).distinct().collect()] == [tuple(names)]
+    assert mixed.count() == hidden.count() == 20 and hidden.filter("text like '%madeup%' or n_chars = 0").count() == 0

@@ -129,3 +129,11 @@ def test_trees_learn_and_keep_their_direction():
     steps[:, 1] = np.tile(np.linspace(0, 1, 50), 200)
     rises = [np.diff(m.score(steps).reshape(200, 50), axis=1).min() for m in (free, held)]
     assert rises[0] < -0.1 and rises[1] > -1e-9
+
+
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark):
+    docs = make_documents(spark, [f"text {i}" for i in range(300)])
+    labels = spark.range(50_000).selectExpr("id AS doc_id", "1 AS toxic")
+    found = labelled_sample(docs, labels, ["toxic"], 1000)
+    assert sorted(r["doc_id"] for r in found.collect()) == list(range(300))
+    assert labelled_sample(docs, labels, ["toxic"], 100).count() == 100
