@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.config import RunConfig, as_date
 from shelfmart.plans import adoption, cancellations, cohort, listings, product_kpis, quality, reports, scope
-from shelfmart.jobs import incremental, refresh
-from shelfmart.plans import approx, models, scorecard, segments, supply, targets, trees
+from shelfmart.jobs import history, incremental, refresh
+from shelfmart.plans import approx, competition, matching, models, scorecard, segments, supply, targets, trees
 from shelfmart.session import scratch_path
 from shelfmart.sinks import read_table, write_clustered
 from shelfmart.sources import Sources, flatten, ingest
@@ -396,3 +396,20 @@ def seller_clusters(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Next week's daily units per reported site and domain (four-week level times weekday profile)."""
     return models.demand_forecast(Sources(spark, root), _cfg(run_date))
+
+
+def price_benchmark_history(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Lowest listing and competitor prices of active products, stored for every day of the history and read back."""
+    path = scratch_path(spark, "price-benchmarks")
+    history.store_price_benchmarks(spark, root, path, _cfg(run_date))
+    return read_table(spark, path, competition.BENCHMARK_COLUMNS)
+
+
+def winner_stints(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """How long each listing held a product's buy box, at what prices, and what ended it."""
+    return competition.winner_stints(Sources(spark, root), _cfg(run_date))
+
+
+def listing_catalog_matches(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """The catalog products whose names are closest to each requested listing's title."""
+    return matching.listing_catalog_matches(Sources(spark, root))

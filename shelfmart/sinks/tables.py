@@ -25,7 +25,7 @@ import json
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,22 +42,28 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def replace_days(df: DataFrame, path: str, day_col: str, days: list[dt.date]) -> None:
-    """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days)."""
+def replace_days(df: DataFrame, path: str, day_col: str, days: list[dt.date]) -> int:
+    """Replace the partitions of ``days`` with the rows of ``df`` (which must only hold those days).
+
+    The rows are computed once: the write itself counts them and notes their days. Returns
+    the number of rows.
+    """
     wanted = set(days)
-    data = df.filter(F.col(day_col).isin(sorted(wanted)))
     cols = [c for c in df.columns if c != day_col]
-    data.select(*cols, day_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        day_col).parquet(path)
-    present = {r[0] for r in data.select(day_col).distinct().collect()}
+    data = df.filter(F.col(day_col).isin(sorted(wanted))).select(*cols, day_col)
+    written = Observation()
+    data.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(day_col).cast("string")).alias("days")).write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+    found = written.get
     empty = df.select(*cols).limit(0)
-    for day in sorted(wanted - present):
+    for day in sorted(wanted - {dt.date.fromisoformat(d) for d in found["days"]}):
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{day_col}={day.isoformat()}"))
+    return found["rows"]
 
 
-def replace_window(df: DataFrame, path: str, day_col: str, start: dt.date, end: dt.date) -> None:
-    """Replace every day partition in [start, end]; days outside are untouched."""
-    replace_days(df, path, day_col, _days(start, end))
+def replace_window(df: DataFrame, path: str, day_col: str, start: dt.date, end: dt.date) -> int:
+    """Replace every day partition in [start, end]; days outside are untouched. Returns the number of rows."""
+    return replace_days(df, path, day_col, _days(start, end))
 
 
 def update_days(updated: DataFrame, path: str, day_col: str, staging_root: str, days: list | None = None) -> list:

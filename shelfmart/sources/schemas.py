@@ -50,8 +50,9 @@ OPTIN_HISTORY = _struct(
     ("ite_var_opt_ready_for_optin", I),
 )
 
+# The first column's name varies with the delivery, so this table is read by place.
 ITEM_LINKS = _struct(
-    ("ite_item_id_buybox", L), ("sit_site_id", S), ("ite_item_id", L), ("ite_var_id", L), ("aud_ins_dt", D),
+    ("catalog_item_id", L), ("sit_site_id", S), ("ite_item_id", L), ("ite_var_id", L), ("aud_ins_dt", D),
 )
 
 COMPETITOR_PRICES = _struct(
@@ -59,6 +60,25 @@ COMPETITOR_PRICES = _struct(
     ("comp_item_price", MONEY), ("comp_seen_dttm", TS),
 )
 
+LISTING_CHANGES = _struct(
+    ("ite_item_id", L), ("sit_site_id", S), ("chg_dttm", TS), ("ctlg_prod_id", L), ("ite_catalog_listing", I),
+    ("ite_auction_start", D), ("ite_status", S), ("ite_ll_flag", I), ("ite_condition", S), ("ite_current_price", MONEY),
+)
+
+COMPETITOR_CHANGES = _struct(
+    ("prd_product_id", L), ("sit_site_id", S), ("comp_offer_id", S), ("comp_source", S), ("chg_dttm", TS),
+    ("comp_item_price", MONEY),
+)
+
+PRODUCT_CHANGES = _struct(
+    ("prd_product_id", L), ("sit_site_id", S), ("chg_dttm", TS), ("dom_domain_id", S), ("status", S),
+    ("ite_item_id_winner", L), ("ite_price_winner", MONEY),
+)
+
+MATCH_REQUESTS = _struct(
+    ("ite_item_id", L), ("sit_site_id", S), ("req_dttm", TS), ("dom_domain_id", S), ("req_title", S),
+)
+
 PAYMENT = _struct(("pay_payment_id", L), ("pay_move_date", D), ("pay_status_id", S))
 
 PURCHASE_ORDERS = _struct(
@@ -92,6 +112,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "optin_history": OPTIN_HISTORY,
     "item_links": ITEM_LINKS,
     "competitor_prices": COMPETITOR_PRICES,
+    "listing_changes": LISTING_CHANGES,
+    "competitor_changes": COMPETITOR_CHANGES,
+    "product_changes": PRODUCT_CHANGES,
+    "match_requests": MATCH_REQUESTS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_cases": ORDER_CASES,
     "sellers": SELLERS,

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmart.sources.schemas import SCHEMAS
 
@@ -73,13 +74,29 @@ class Sources:
     @cached_property
     def item_links(self) -> DataFrame:
         """Links of catalog listings to the listings they were made from."""
-        links = self.table("item_links")
-        return links.withColumnRenamed(links.columns[0], "catalog_item_id")
+        links = self.spark.read.parquet(table_path(self.root, "item_links"))
+        return links.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(links.columns, SCHEMAS["item_links"])])
 
     @cached_property
     def competitor_prices(self) -> DataFrame:
         return self.table("competitor_prices")
 
+    @cached_property
+    def listing_changes(self) -> DataFrame:
+        return self.table("listing_changes")
+
+    @cached_property
+    def competitor_changes(self) -> DataFrame:
+        return self.table("competitor_changes")
+
+    @cached_property
+    def product_changes(self) -> DataFrame:
+        return self.table("product_changes")
+
+    @cached_property
+    def match_requests(self) -> DataFrame:
+        return self.table("match_requests")
+
     @cached_property
     def purchase_orders(self) -> DataFrame:
         return self.table("purchase_orders")
