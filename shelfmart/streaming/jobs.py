@@ -28,11 +28,11 @@ LATE_LINES = "32 days"
 DEDUP_HORIZON = "31 days"
 
 
-def _read(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
+def read_delivered(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(writer, trigger_once: bool):
+def run_query(writer, trigger_once: bool):
     q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
     if trigger_once:
         q.awaitTermination()
@@ -69,7 +69,7 @@ def stream_site_gmv(spark: SparkSession, landing: str, table: str, checkpoint: s
     State is kept per (sale day, site) until the watermark passes the day plus the
     lateness allowance; each micro-batch upserts the changed day-site totals.
     """
-    s = _read(spark, landing, BIDS, files_per_batch).filter(
+    s = read_delivered(spark, landing, BIDS, files_per_batch).filter(
         (F.col("photo_id") == "TODATE") & (F.col("ite_gmv_flag") == 1) & (F.col("mkt_marketplace_id") == "TM"))
     agg = (s.withColumn("_event", F.col("tim_day_winning_date").cast("timestamp"))
            .withWatermark("_event", LATE_LINES)
@@ -83,24 +83,24 @@ def stream_site_gmv(spark: SparkSession, landing: str, table: str, checkpoint: s
                        os.path.join(checkpoint, "_staging"))
 
     w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _run(w, trigger_once)
+    return run_query(w, trigger_once)
 
 
 def stream_bids_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
                       trigger_once: bool = True):
     """Append each distinct sale-line row once; the dedup state expires after the horizon."""
-    s = _read(spark, landing, BIDS, files_per_batch)
+    s = read_delivered(spark, landing, BIDS, files_per_batch)
     cols = [f.name for f in BIDS.fields]
     d = (s.withColumn("_load_ts", F.col("aud_ins_dttm").cast("timestamp"))
          .withWatermark("_load_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(cols).select(*cols))
     w = d.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
-    return _run(w, trigger_once)
+    return run_query(w, trigger_once)
 
 
 def stream_order_latest(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
                         trigger_once: bool = True):
     """Latest state of every order, upserted into a table partitioned by order creation day."""
-    s = _read(spark, landing, PURCHASE_ORDERS, files_per_batch)
+    s = read_delivered(spark, landing, PURCHASE_ORDERS, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -111,7 +111,7 @@ def stream_order_latest(spark: SparkSession, landing: str, table: str, checkpoin
                        keep_latest="odr_last_updated")
 
     w = s.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _run(w, trigger_once)
+    return run_query(w, trigger_once)
 
 
 def stream_case_counts(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1,
@@ -121,7 +121,7 @@ def stream_case_counts(spark: SparkSession, landing: str, table: str, checkpoint
     The reported counts (cases, distinct orders) are read from the stored table with
     :func:`case_counts_from_table`, since distinct counts are not incremental.
     """
-    s = _read(spark, landing, ORDER_CASES, files_per_batch)
+    s = read_delivered(spark, landing, ORDER_CASES, files_per_batch)
     agg = (s.withColumn("_event", F.col("case_created_dttm").cast("timestamp"))
            .withWatermark("_event", DEDUP_HORIZON)
            .groupBy(F.window("_event", "1 day").alias("_w"), "sit_site_id", "case_type", "ord_order_id")
@@ -134,7 +134,7 @@ def stream_case_counts(spark: SparkSession, landing: str, table: str, checkpoint
                        os.path.join(checkpoint, "_staging"))
 
     w = agg.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    return _run(w, trigger_once)
+    return run_query(w, trigger_once)
 
 
 def case_counts_from_table(spark: SparkSession, table: str) -> DataFrame:
