@@ -4,6 +4,7 @@ so they work on any file system the cluster uses."""
 from __future__ import annotations
 
 import json
+import threading
 import time
 import uuid
 
@@ -55,30 +56,41 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 class Lease:
-    """Exclusive right to write one mart. A lease expires after ``ttl_s`` so a
-    stopped run does not block the next one forever."""
+    """Exclusive right to write one mart, renewed for as long as its holder runs.
 
-    def __init__(self, spark: SparkSession, path: str, ttl_s: float = 6 * 3600):
+    Whoever finds a lease watches it for ``ttl_s``: if it is renewed, another writer is at
+    work; if not, that writer was stopped and the lease is taken over. No clocks are compared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ttl_s: float = 30):
         self.spark, self.path, self.ttl_s = spark, path, ttl_s
         self.owner = uuid.uuid4().hex
-        self.held = False
+        self.left = threading.Event()
+        self.renewing: threading.Thread | None = None
+
+    def _renew(self) -> None:
+        renewals = 0
+        while not self.left.wait(self.ttl_s / 5):
+            renewals += 1
+            write_text(self.spark, self.path, json.dumps({"owner": self.owner, "renewals": renewals}))
 
     def __enter__(self):
-        current = read_text(self.spark, self.path)
-        if current:
-            info = json.loads(current)
-            if info.get("expires", 0) > time.time() and info.get("owner") != self.owner:
+        found = read_text(self.spark, self.path)
+        if found is not None:
+            time.sleep(self.ttl_s)
+            if read_text(self.spark, self.path) != found:
                 raise RuntimeError(f"another writer holds {self.path}")
             fs, p = _fs(self.spark, self.path)
-            fs.rename(p, _fs(self.spark, f"{self.path}.expired-{self.owner}")[1])
-        write_new_text(self.spark, self.path, json.dumps({"owner": self.owner, "expires": time.time() + self.ttl_s}))
-        self.held = True
+            fs.rename(p, _fs(self.spark, f"{self.path}.stopped-{self.owner}")[1])
+        write_new_text(self.spark, self.path, json.dumps({"owner": self.owner, "renewals": 0}))
+        self.renewing = threading.Thread(target=self._renew, daemon=True)
+        self.renewing.start()
         return self
 
     def __exit__(self, *exc):
-        if self.held:
-            fs, p = _fs(self.spark, self.path)
-            current = read_text(self.spark, self.path)
-            if current and json.loads(current).get("owner") == self.owner:
-                fs.delete(p, False)
+        self.left.set()
+        self.renewing.join()
+        current = read_text(self.spark, self.path)
+        if current and json.loads(current).get("owner") == self.owner:
+            delete(self.spark, self.path)
         return False

@@ -413,3 +413,10 @@ def winner_stints(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 def listing_catalog_matches(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """The catalog products whose names are closest to each requested listing's title."""
     return matching.listing_catalog_matches(Sources(spark, root))
+
+
+def warehouse_backfill(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Fill a new warehouse with every past day of the dated marts; what is stored per mart and day."""
+    warehouse = scratch_path(spark, "warehouse")
+    history.backfill_warehouse(spark, root, warehouse, _cfg(run_date))
+    return history.stored_history(spark, warehouse)
