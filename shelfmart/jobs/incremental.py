@@ -20,6 +20,8 @@ LATEST_COLUMNS = ["bid_id", "tim_day_winning_date", "sit_site_id", "ite_item_id"
                   "photo_id", "ite_gmv_flag", "mkt_marketplace_id", "bid_quantity_ok", "bid_base_current_price",
                   "aud_ins_dttm"]
 
+SITE_SALES = ["tim_day_winning_date", "sit_site_id", "lines", "si", "gmv"]
+
 
 def latest_versions(df: DataFrame, current_photo_label: str = "TODATE") -> DataFrame:
     """One row per bid_id: latest load time, then the current snapshot, then the greatest snapshot
@@ -91,8 +93,13 @@ def affected_sale_days(src: Sources, t0: dt.datetime, t1: dt.datetime) -> DataFr
         "tim_day_winning_date").distinct()
 
 
-def daily_site_sales_restatement(src: Sources, cfg: RunConfig, t0: dt.datetime = dt.datetime(2020, 1, 25),
-                                 t1: dt.datetime = dt.datetime(2020, 2, 1)) -> DataFrame:
+def last_loads(cfg: RunConfig) -> tuple[dt.datetime, dt.datetime]:
+    """The week of loads before the run date, as (after, up to)."""
+    end = dt.datetime.combine(cfg.run_date, dt.time())
+    return end - dt.timedelta(days=7), end
+
+
+def daily_site_sales_restatement(src: Sources, cfg: RunConfig, t0: dt.datetime, t1: dt.datetime) -> DataFrame:
     """Daily lines, units and GMV per site for only the sale days touched by loads in (t0, t1]."""
     days = affected_sale_days(src, t0, t1)
     b = src.bids.filter((F.col("aud_ins_dttm") <= F.lit(t1)) & current_photo(cfg) & (F.col("ite_gmv_flag") == 1)
@@ -104,12 +111,15 @@ def daily_site_sales_restatement(src: Sources, cfg: RunConfig, t0: dt.datetime =
 
 
 def run_daily_site_sales_restatement(spark: SparkSession, root: str, table: str, cfg: RunConfig | None = None,
-                                     t0: dt.datetime = dt.datetime(2020, 1, 25),
-                                     t1: dt.datetime = dt.datetime(2020, 2, 1)) -> list[dt.date]:
-    """Replace only the affected day partitions of the stored daily site table."""
+                                     t0: dt.datetime | None = None, t1: dt.datetime | None = None) -> list[dt.date]:
+    """Replace only the affected day partitions of the stored daily site table, and return these days.
+
+    The loads are those of the week before the run date, unless other cut-offs are given.
+    """
     src = Sources(spark, root)
     cfg = cfg or RunConfig()
-    days = sorted(r[0] for r in affected_sale_days(src, t0, t1).collect())
-    if days:
-        replace_days(daily_site_sales_restatement(src, cfg, t0, t1), table, "tim_day_winning_date", days)
+    after, upto = last_loads(cfg)
+    t0, t1 = t0 or after, t1 or upto
+    days = sorted(r[0] for r in affected_sale_days(src, t0, t1).filter("tim_day_winning_date is not null").collect())
+    replace_days(daily_site_sales_restatement(src, cfg, t0, t1), table, "tim_day_winning_date", days)
     return days

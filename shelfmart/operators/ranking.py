@@ -26,8 +26,8 @@ def top_k_with_ties(df: DataFrame, group_cols: list[str], value_col: str, k: int
     return cand.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= k)
 
 
-def exact_median(values: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count).
+def middle_values(values: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+    """The two middle values per group, ``low`` and ``high``; they are one and the same for an odd count.
 
     Equal values are counted first. Running totals of the counts, in a sort that can
     spill, then tell which values lie in the middle, so no group has to fit in memory.
@@ -39,10 +39,16 @@ def exact_median(values: DataFrame, group_cols: list[str], value_col: str, out_c
 
     def value_at(rank: Column) -> Column:
         held = (F.col("_upto") - F.col("_freq") < rank) & (rank <= F.col("_upto"))
-        return F.sum(F.when(held, F.col(value_col).cast("double")))
+        return F.max(F.when(held, F.col(value_col)))
+
+    return ranked.groupBy(*group_cols).agg(value_at(F.floor((F.col("_n") + 1) / 2)).alias("low"),
+                                           value_at(F.floor(F.col("_n") / 2) + 1).alias("high"))
 
-    middle = (value_at(F.floor((F.col("_n") + 1) / 2)) + value_at(F.floor(F.col("_n") / 2) + 1)) / 2
-    return ranked.groupBy(*group_cols).agg(middle.alias(out_col))
+
+def exact_median(values: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count)."""
+    middle = (F.col("low").cast("double") + F.col("high").cast("double")) / 2
+    return middle_values(values, group_cols, value_col).select(*group_cols, middle.alias(out_col))
 
 
 def ratio(num: Column, den: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
 from shelfmart.functions import current_photo, in_sites, week_start
-from shelfmart.operators.ranking import exact_median, ratio
+from shelfmart.operators.ranking import exact_median, middle_values, ratio
 from shelfmart.sources import Sources
 
 
@@ -139,8 +139,11 @@ def domain_mismatch_report(src: Sources, cfg: RunConfig) -> DataFrame:
         "sit_site_id", "prd_product_id", "status_domain", "catalog_domain", "status").distinct()
 
 
-def price_anomaly_flags(src: Sources, cfg: RunConfig, min_lines: int = 5, factor: float = 3.0) -> DataFrame:
-    """Month's sale lines priced above factor × or below 1/factor × their product's median."""
+def price_anomaly_flags(src: Sources, cfg: RunConfig, min_lines: int = 5, factor: int = 3) -> DataFrame:
+    """Month's sale lines priced above factor × or below 1/factor × their product's median.
+
+    Prices are compared as exact decimals: one of exactly factor × the median isn't flagged.
+    """
     lines = src.bids.filter(
         current_photo(cfg) & F.col("tim_day_winning_date").between(F.lit(cfg.days_back(cfg.sales_days)),
                                                                     F.lit(cfg.yesterday))
@@ -148,11 +151,11 @@ def price_anomaly_flags(src: Sources, cfg: RunConfig, min_lines: int = 5, factor
         "bid_id", "sit_site_id", "ctlg_prod_id", "bid_base_current_price")
     counts = lines.groupBy("sit_site_id", "ctlg_prod_id").agg(F.count(F.lit(1)).alias("_n")).filter(
         F.col("_n") >= min_lines)
-    med = exact_median(lines.join(counts.select("sit_site_id", "ctlg_prod_id"), ["sit_site_id", "ctlg_prod_id"],
-                                  "left_semi"), ["sit_site_id", "ctlg_prod_id"], "bid_base_current_price",
-                       "median_price")
-    j = lines.join(med, ["sit_site_id", "ctlg_prod_id"], "inner")
-    price = F.col("bid_base_current_price").cast("double")
-    flagged = j.filter((price > F.col("median_price") * factor) | (price < F.col("median_price") / factor))
+    med = middle_values(lines.join(counts.select("sit_site_id", "ctlg_prod_id"), ["sit_site_id", "ctlg_prod_id"],
+                                   "left_semi"), ["sit_site_id", "ctlg_prod_id"], "bid_base_current_price")
+    j = lines.join(med.withColumn("_twice", F.col("low") + F.col("high")), ["sit_site_id", "ctlg_prod_id"], "inner")
+    price = F.col("bid_base_current_price")
+    flagged = j.filter((price * 2 > F.col("_twice") * factor) | (price * 2 * factor < F.col("_twice"))).withColumn(
+        "median_price", F.col("_twice").cast("double") / 2)
     return flagged.select("bid_id", "sit_site_id", "ctlg_prod_id", "bid_base_current_price", "median_price",
                           ratio(price, F.col("median_price")).alias("ratio"))

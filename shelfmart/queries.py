@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmart.config import RunConfig, as_date
 from shelfmart.plans import adoption, cancellations, cohort, listings, product_kpis, quality, reports, scope
 from shelfmart.jobs import history, incremental, refresh
-from shelfmart.plans import approx, competition, matching, models, scorecard, segments, supply, targets, trees
+from shelfmart.plans import approx, competition, effects, fanout, matching, models, scorecard, segments, supply, targets, trees
 from shelfmart.session import scratch_path
 from shelfmart.sinks import read_table, write_clustered
 from shelfmart.sources import Sources, flatten, ingest
@@ -346,8 +346,10 @@ def approx_heavy_sellers(spark: SparkSession, root: str, run_date=None) -> DataF
 
 
 def daily_site_sales_restatement(spark: SparkSession, root: str, run_date=None) -> DataFrame:
-    """Daily site sales recomputed for only the sale days touched by the last week's loads."""
-    return incremental.daily_site_sales_restatement(Sources(spark, root), _cfg(run_date))
+    """Daily site sales of only the sale days touched by the last week's loads, replaced in their stored table."""
+    table = scratch_path(spark, "daily-site-sales")
+    incremental.run_daily_site_sales_restatement(spark, root, table, _cfg(run_date))
+    return read_table(spark, table, incremental.SITE_SALES)
 
 
 def current_bids_upsert(spark: SparkSession, root: str, run_date=None) -> DataFrame:
@@ -420,3 +422,18 @@ def warehouse_backfill(spark: SparkSession, root: str, run_date=None) -> DataFra
     warehouse = scratch_path(spark, "warehouse")
     history.backfill_warehouse(spark, root, warehouse, _cfg(run_date))
     return history.stored_history(spark, warehouse)
+
+
+def optin_sales_effect(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Sales in the two weeks before and after listings start competing in the buy box."""
+    return effects.optin_sales_effect(Sources(spark, root), _cfg(run_date))
+
+
+def case_development(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Post-sale cases of each week's orders by the age of the orders."""
+    return effects.case_development(Sources(spark, root), _cfg(run_date))
+
+
+def mart_fanout_audit(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """How much repeated keys inflate the GMV of the marts."""
+    return fanout.mart_fanout_audit(Sources(spark, root), _cfg(run_date))

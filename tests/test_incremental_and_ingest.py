@@ -110,3 +110,44 @@ def test_a_stop_inside_the_overwrite_is_completed_by_the_next_run(spark, scratch
     tables.finish_update(spark, staging)
     tables.finish_update(spark, staging)
     assert sorted(r.v for r in spark.read.parquet(table).collect()) == [2, 11]
+
+
+def test_restatement_replaces_only_days_of_new_loads(spark, sf0001, scratch):
+    from shelfmart.jobs.incremental import SITE_SALES, affected_sale_days, run_daily_site_sales_restatement
+
+    def stored(path):
+        return read_table(spark, path, SITE_SALES)
+
+    table = os.path.join(scratch, "sales")
+    first = run_daily_site_sales_restatement(spark, sf0001, table, t0=dt.datetime(2019, 1, 1), t1=dt.datetime(2020, 1, 25))
+    before = {tuple(r) for r in stored(table).collect()}
+    days = run_daily_site_sales_restatement(spark, sf0001, table)
+    after = {tuple(r) for r in stored(table).collect()}
+    assert set(first) - set(days) and {r for r in before if r[0] not in days} == {r for r in after if r[0] not in days}
+    assert days == sorted(r[0] for r in affected_sale_days(Sources(spark, sf0001), dt.datetime(2020, 1, 25), dt.datetime(2020, 2, 1)).collect())
+    every = os.path.join(scratch, "every")
+    run_daily_site_sales_restatement(spark, sf0001, every, t0=dt.datetime(2019, 1, 1))
+    assert after == {tuple(r) for r in stored(every).collect()}
+    assert run_daily_site_sales_restatement(spark, sf0001, table) == days
+    assert after == {tuple(r) for r in stored(table).collect()}
+
+
+def test_a_corrected_file_leaves_no_old_rows(spark, sf0001, scratch):
+    landing, valid, held = (os.path.join(scratch, n) for n in ("bids.parquet", "valid", "held"))
+    rows = classify_bids(spark.read.parquet(os.path.join(sf0001, "bids.parquet"))).filter("failed_check is null").drop("failed_check")
+    day = rows.agg({"tim_day_winning_date": "min"}).first()[0]
+
+    def deliver(df):
+        path = os.path.join(scratch, "new")
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        [part] = [f for f in os.listdir(path) if f.endswith(".parquet")]
+        os.makedirs(landing, exist_ok=True)
+        os.replace(os.path.join(path, part), os.path.join(landing, "delivery.parquet"))
+        ingest_bids(spark, landing, valid, held)
+        return spark.read.parquet(valid), spark.read.schema("bid_id long, failed_check string, delivered_file string").parquet(held)
+
+    stored, wrong = deliver(rows.selectExpr("* except (photo_id)", f"if(tim_day_winning_date = '{day}', 'TODATE', 'bad') photo_id").select(rows.columns))
+    assert stored.select("tim_day_winning_date").distinct().count() == 1 and wrong.count() > 0
+    stored, wrong = deliver(rows.filter(f"tim_day_winning_date > '{day}'"))
+    assert stored.filter(f"tim_day_winning_date = '{day}'").count() == 0 and wrong.count() == 0
+    assert stored.count() == rows.filter(f"tim_day_winning_date > '{day}'").count()
