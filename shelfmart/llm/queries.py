@@ -76,7 +76,7 @@ def document_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Record of every page in the web archives, in order of URL and time."""
-    found = warc.archive_pages(spark, read_table(spark, folder, "pages"), scratch_path(spark, "archives"), CAPTURED_AT)
+    found = warc.archive_pages(spark, read_table(spark, folder, "pages"), scratch_path(spark, "archives"), F.lit(CAPTURED_AT))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
 
 

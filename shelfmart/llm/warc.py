@@ -1,9 +1,10 @@
 """Web archives in WARC 1.1: writing, reading back, and one index over all captures.
 
 Each record is a gzip member of its own. Reading an archive gives its captures as runs
-sorted by URL key, time and id. Runs are cut at the same keys everywhere, and each slice of
-the key range merges its parts of all runs with a loser tree, so that the histories of
-all URLs come out in one global order.
+sorted by URL key, time and id. The key range is cut into slices, and the parts of all runs
+in a slice are merged with a loser tree, so that the histories of all URLs come out in one
+global order. Runs come in blocks, and a block is read only when the merge gets to its first
+key, so that no more than one block or so of each run lies in memory.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ import base64
 import hashlib
 import uuid
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmart.llm.common import open_input, open_output, spread, staged
@@ -27,8 +28,8 @@ HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: An archive is closed when it has this many bytes.
 ARCHIVE_BYTES = 1 << 30
-#: Captures sorted in memory at once.
-RUN = 100_000
+#: Captures sorted in memory at once, and those of a run that the merge reads at once.
+RUN, BLOCK = 100_000, 1000
 CAPTURE = ("url_key string, captured_at string, page_id long, url string, payload_bytes long, payload_digest string, "
            "record_type string, refers_to long, archive string, offset long")
 CAPTURE_NAMES = [c.split()[0] for c in CAPTURE.split(", ")]
@@ -96,27 +97,27 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return held.join(last.drop("n"), "hash").filter(F.col("page_id") < F.col("refers_to")).distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes: int = 0) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured_at: Column, least_bytes: int = 0) -> DataFrame:
     """Write a record for each row of ``pages`` (page_id, url, html) and return the archives' paths.
 
     A null html is an empty payload. Of equal payloads the page with the largest id is the
     response and the others revisit it; rows that repeat that id, or have none, are responses.
-    ``captured_at`` is the time of all records, as in 2026-01-31T00:00:00Z. Each attempt of a
+    ``captured_at`` is each record's time as text, as in 2026-01-31T00:00:00Z. Each attempt of a
     task writes archives of its own, and only those of completed tasks are returned.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), captured_at.alias("captured_at"))
     revisits = find_revisits(rows, least_bytes).select(F.col("page_id").alias("_id"), F.col("hash").alias("_hash"), "refers_to")
     rows = rows.join(revisits, (F.col("page_id") == F.col("_id")) & (F.sha1("html") == F.col("_hash")), "left").select(
-        "page_id", "url", "html", "refers_to")
+        "page_id", "url", "html", "captured_at", "refers_to")
 
     def write(batches):
         out = None
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("page_id", "url", "html", "captured_at", "refers_to"))):
                 if out is None:
                     out = open_output(path := f"{folder}/{uuid.uuid4().hex}.warc.gz")
-                page_id, url, html, refers_to = row
-                out.write(make_record(page_id, url, html.encode(), captured_at, refers_to))
+                page_id, url, html, time, refers_to = row
+                out.write(make_record(page_id, url, html.encode(), time, refers_to))
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
                     out = None
@@ -129,7 +130,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str, least_bytes:
 
 
 def read_captures(archives: DataFrame) -> DataFrame:
-    """The captures of each archive in sorted runs: CAPTURE's columns, run and place in it.
+    """The captures of each archive in sorted runs: CAPTURE's columns, run, place in it, and the
+    key of the first capture of the row's block.
 
     A response's digest is worked out from its payload and must be the one in its header.
     """
@@ -157,15 +159,15 @@ def read_captures(archives: DataFrame) -> DataFrame:
 
     def sorted_run(found: list[tuple]) -> pa.RecordBatch:
         found.sort(key=lambda r: (r[0], r[1], r[2] is not None, r[2] or 0, r[9]))
-        names = dict(zip(CAPTURE_NAMES, map(list, zip(*found))))
-        return pa.RecordBatch.from_pydict(
-            names | {"run": [uuid.uuid4().hex] * len(found), "place": list(range(len(found)))}, schema=RUN_TYPES)
+        run = uuid.uuid4().hex
+        rows = [(*row, run, i, *found[i - i % BLOCK][:3]) for i, row in enumerate(found)]
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RUN_TYPES)], RUN_TYPES.names)
 
-    return archives.mapInArrow(read, f"{CAPTURE}, run string, place long")
+    return archives.mapInArrow(read, RUN_COLUMNS)
 
 
-RUN_TYPES = pa.schema([(c.split()[0], pa.string() if c.endswith("string") else pa.int64())
-                       for c in f"{CAPTURE}, run string, place long".split(", ")])
+RUN_COLUMNS = f"{CAPTURE}, run string, place long, first_key string, first_time string, first_id long"
+RUN_TYPES = pa.schema([(c.split()[0], pa.string() if c.endswith("string") else pa.int64()) for c in RUN_COLUMNS.split(", ")])
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -197,6 +199,26 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
         winner = play(winner)
 
 
+def merge_blocks(blocks: Iterator[tuple[tuple, str, list[tuple]]]) -> Iterator[tuple]:
+    """Rows of all runs in one order, from blocks (first key, run, rows) in order of first keys.
+
+    When a block comes, all rows below its first key are merged: no later block has any of them.
+    """
+    waiting: dict[str, list[tuple]] = {}
+    for first, run, rows in blocks:
+        ready = []
+        for other, held in list(waiting.items()):
+            if cut := bisect_left(held, first):
+                ready.append(held[:cut])
+                if cut == len(held):
+                    del waiting[other]
+                else:
+                    waiting[other] = held[cut:]
+        yield from merge_runs(ready)
+        waiting.setdefault(run, []).extend(rows)
+    yield from merge_runs(list(waiting.values()))
+
+
 def capture_histories(captures: DataFrame) -> DataFrame:
     """All captures in order of URL key, time and page id, from the runs of ``read_captures``.
 
@@ -204,26 +226,24 @@ def capture_histories(captures: DataFrame) -> DataFrame:
     partitions, as time and id are part of the key.
     """
     runs = staged(captures, "capture-runs")
+    place = {f.name: i for i, f in enumerate(RUN_TYPES)}
+    run, first = place["run"], place["first_key"]
 
-    def merge(batches):
-        def rows():
-            for batch in batches:
-                yield from zip(*(c.to_pylist() for c in batch.columns))
+    def key(url: str, time: str, page: int | None) -> tuple:
+        return url, time, page is not None, page or 0  # nulls can't be compared: a missing id comes first, as in Spark's order
 
-        run, place = len(CAPTURE_NAMES), len(CAPTURE_NAMES) + 1
-        parts = []
-        for _, part in groupby(rows(), itemgetter(run)):
-            # Nulls can't be compared: a missing id comes first, as in Spark's order.
-            parts.append([((r[0], r[1], r[2] is not None, r[2] or 0, r[run], r[place]), r) for r in part])
-        merged = [r[:run] for _, r in merge_runs(parts)]
-        for i in range(0, len(merged), 10_000):
-            columns = zip(*merged[i:i + 10_000])
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RUN_TYPES)], CAPTURE_NAMES)
+    def merge(batches):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        blocks = ((key(*block[1:]), block[0], [(*key(*r[:3]), r[run], r[run + 1], r) for r in part])
+                  for block, part in groupby(rows, lambda r: (r[run], *r[first:first + 3])))
+        merged = (row[-1][:run] for row in merge_blocks(blocks))
+        while some := list(islice(merged, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), RUN_TYPES)], CAPTURE_NAMES)
 
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").sortWithinPartitions("run", "place").mapInArrow(
-        merge, CAPTURE)
+    return runs.repartitionByRange("url_key", "captured_at", "page_id").sortWithinPartitions(
+        "first_key", "first_time", "first_id", "run", "place").mapInArrow(merge, CAPTURE)
 
 
-def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, captured_at: str) -> DataFrame:
+def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, captured_at: Column) -> DataFrame:
     """Write ``pages`` to archives in ``folder`` and return their merged index, read back from them."""
     return capture_histories(read_captures(write_archives(pages, folder, captured_at)))
