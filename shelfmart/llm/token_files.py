@@ -15,10 +15,12 @@ documents and decode it in one go.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +40,27 @@ FILE_SCHEMA = "part int, path string, documents long, ids long"
 
 
 class WordEncoder:
-    """Token ids by the tokenizers library for a vocabulary that drops white space.
+    """Token ids by the tokenizers library, which encodes each word once while it is known.
 
-    Such a tokenizer's tokens never reach over white space, so a text's ids are those
-    of its words one after the other, and each word is encoded once while it is known.
+    That holds for a vocabulary that lower-cases, drops white space and marks the ends of
+    words: its tokens never reach over white space, so a text's ids are those of its words one
+    after the other. Texts are encoded whole with any other vocabulary.
     """
 
-    def __init__(self, vocabulary: str, most: int = 1_000_000):
+    def __init__(self, vocabulary: str, most: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.most = Tokenizer.from_str(vocabulary), most
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        spec = json.loads(vocabulary)
+        suffix = spec["model"].get("end_of_word_suffix")
+        steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
+        self.by_word = bool(suffix) and "Lowercase" in steps
+        if self.by_word:
+            tokens = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(1 + max(tokens.values()), bool)
+            self.ends_word[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -62,28 +73,47 @@ class WordEncoder:
         return text.split()
 
     @staticmethod
-    def plain_form(word: str) -> tuple[str, str] | None:
-        """Letters in lower case and the full stop or comma after them, which are tokens
-        of their own: such forms of a word share one encoding."""
-        letters, mark = (word[:-1], word[-1]) if word[-1] in ".," else (word, "")
-        # A capital sigma's lower case depends on its place in a word for Python, not for the library.
-        if letters.isalpha() and (letters.isascii() or not UNSETTLED.search(letters) and "Σ" not in letters):
-            lower = letters.lower()
-            return (lower, mark) if lower != word else None
-        return None
+    def is_settled(text: str) -> bool:
+        """Whether Python and the library agree on the text's letters and their lower case.
+        That of a capital sigma depends on its place in a word for Python alone."""
+        return text.isascii() or "Σ" not in text and not UNSETTLED.search(text)
+
+    def encode_each(self, values: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(values, add_special_tokens=False)]
+
+    def encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters, encoded together and cut where a token ends a word."""
+        ids = np.frombuffer(self.encode_each([" ".join(words)])[0], np.uint32)
+        cuts = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(cuts) != len(words):
+            return self.encode_each(words)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
     def encode(self, values: list[str], end: bytes) -> list[bytes]:
         """Ids of each text and ``end``, as little-endian unsigned 32-bit integers."""
-        split = [self.words(t) for t in values]
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = {w for w in {w for words in split for w in words} if w not in self.known}
-        plain = {w: form for w in new if (form := self.plain_form(w))}
-        asked = list((new - plain.keys()) | {part for form in plain.values() for part in form if part not in self.known})
-        for word, e in zip(asked, self.tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-            self.known[word] = array("I", e.ids).tobytes()
-        for word, (letters, mark) in plain.items():
-            self.known[word] = self.known[letters] + self.known[mark]
+        if not self.by_word:
+            return [ids + end for ids in self.encode_each(values)]
+        settled = [self.is_settled(t) for t in values]
+        split = [self.words(t.lower() if plain else t) for t, plain in zip(values, settled)]
+        if len(self.known) > self.most:  # words of these texts stay: the common ones are among them
+            self.known = {w: self.known[w] for w in set().union(*split) if w in self.known}
+
+        def unknown(plain: bool) -> set[str]:
+            return set().union(*(set(words).difference(self.known) for words, p in zip(split, settled) if p == plain))
+
+        # Tokens never hold both letters and symbols, so the symbols after a word are encoded apart from it.
+        new = unknown(True)
+        letters = {w for w in new if w.isalpha()}
+        parts = {w: (stem, w[len(stem):]) for w in new.difference(letters) if (stem := w.rstrip(punctuation)).isalpha()}
+        letters.update(stem for stem, _ in parts.values())
+        letters = list(letters.difference(self.known))
+        for i in range(0, len(letters), 1000):
+            self.known.update(zip(letters[i:i + 1000], self.encode_plain(letters[i:i + 1000])))
+        others = unknown(False).union(new.difference(parts), {marks for _, marks in parts.values()})
+        others = list(others.difference(self.known))
+        self.known.update(zip(others, self.encode_each(others)))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in parts.items())
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 

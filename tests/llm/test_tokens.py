@@ -8,7 +8,8 @@ from tokenizers import Tokenizer
 from shelfmart.llm.bpe_codec import decode_documents, encode_documents
 from shelfmart.llm.simple8b import pack, unpack
 from shelfmart.llm.token_counts import count_tokens
-from shelfmart.llm.token_files import read_token_files, write_token_files
+from shelfmart.llm.token_files import WordEncoder, read_token_files, write_token_files
+from tests.llm.conftest import odd_texts
 
 
 def library_ids(path, docs):
@@ -64,3 +65,15 @@ def test_packed_integers_round_trip():
         places, cuts = np.r_[0, np.cumsum(counts)], np.r_[0, ends]
         assert all((unpack(words[a:b]) == values[c:d]).all() for a, b, c, d in zip(places, places[1:], cuts, cuts[1:]))
     assert len(pack(np.arange(3000) % 2, np.array([3000]))[0]) == 50
+
+
+def test_words_are_encoded_as_in_their_texts(word_bpe, byte_bpe):
+    texts = [t or "" for t in odd_texts()] + ["Word, word. WORD .word word., a.b 'S it's 12 1.5 ½ É,é. ΑΣ, ας ǅ x\u0301y."]
+    for path, most in ((word_bpe, 1_000_000), (word_bpe, 50), (byte_bpe, 50)):
+        with open(path, encoding="utf-8") as f:
+            encoder, library = WordEncoder(f.read(), most), Tokenizer.from_file(path)
+        library.no_truncation()
+        for i in range(0, len(texts), 20):
+            got = encoder.encode(texts[i:i + 20], b"")
+            assert [np.frombuffer(x, np.uint32).tolist() for x in got] == [
+                library.encode(t, add_special_tokens=False).ids for t in texts[i:i + 20]]
