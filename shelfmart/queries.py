@@ -348,7 +348,8 @@ def approx_heavy_sellers(spark: SparkSession, root: str, run_date=None) -> DataF
 def daily_site_sales_restatement(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Daily site sales of only the sale days touched by the last week's loads, replaced in their stored table."""
     table = scratch_path(spark, "daily-site-sales")
-    incremental.run_daily_site_sales_restatement(spark, root, table, _cfg(run_date))
+    if not incremental.run_daily_site_sales_restatement(spark, root, table, _cfg(run_date)):
+        return spark.createDataFrame([], "tim_day_winning_date date, sit_site_id string, lines bigint, si bigint, gmv decimal(38,2)")
     return read_table(spark, table, incremental.SITE_SALES)
 
 
