@@ -4,11 +4,11 @@ coverage and per-seller daily scorecards."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
-from shelfmart.functions import TOTAL_MONEY, current_photo, product_key, sale_value, tm_sale, week_start
+from shelfmart.functions import TOTAL_MONEY, current_photo, in_sites, product_key, sale_value, tm_sale, week_start
 from shelfmart.operators.ranking import ratio, top_k_with_ties
 from shelfmart.sources import Sources
 
@@ -159,3 +159,34 @@ def claim_reason_mix(src: Sources, cfg: RunConfig) -> DataFrame:
     out = per.join(site, per["sit_site_id"] == site["_site"], "left")
     return out.select("sit_site_id", "cla_reason_detail", "claims", "orders",
                       ratio(F.col("claims"), F.col("_site_claims")).alias("share"))
+
+
+def gmv_change_drivers(src: Sources, cfg: RunConfig) -> DataFrame:
+    """What made a domain's weekly GMV differ from the week before, for all whole weeks of the stored history.
+
+    Products sold in both weeks split their change into units (at the old price) and price; those that
+    started or stopped selling, and lines without a product, are apart. The five parts add up to the change.
+    """
+    sold = src.bids.filter(
+        current_photo(cfg) & (F.col("ite_gmv_flag") == 1) & tm_sale(cfg) & in_sites(cfg) & (F.col("bid_quantity_ok") > 0)
+        & F.col("bid_base_current_price").isNotNull() & F.col("tim_day_winning_date").between(F.lit(cfg.history_start), F.lit(cfg.yesterday)))
+    product = ["week", "sit_site_id", "dom_domain_id", "ctlg_prod_id"]
+    weekly = sold.withColumn("week", week_start("tim_day_winning_date")).groupBy(*product).agg(
+        F.sum("bid_quantity_ok").alias("u"), F.sum(sale_value()).cast(TOTAL_MONEY).alias("v"))
+    before = weekly.select(F.date_add("week", 7).alias("week"), *product[1:], F.col("u").alias("u0"), F.col("v").alias("v0"))
+    pairs = weekly.unionByName(before, allowMissingColumns=True).filter(
+        (F.date_sub("week", 7) >= F.lit(cfg.history_start)) & (F.date_add("week", 6) <= F.lit(cfg.yesterday))).groupBy(*product).agg(
+        *[F.sum(c).alias(c) for c in ("u", "v", "u0", "v0")])
+    known, u, v, u0, v0 = F.col("ctlg_prod_id").isNotNull(), *map(F.col, ("u", "v", "u0", "v0"))
+    both = known & u.isNotNull() & u0.isNotNull()
+    at_old_price = v0.cast("double") * u / u0
+
+    def total(value: Column, name: str, kind=TOTAL_MONEY) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(kind).alias(name)
+
+    zero = F.lit(0).cast(TOTAL_MONEY)
+    return pairs.groupBy(*product[:3]).agg(
+        total(v, "gmv"), total(v0, "gmv_prev"), total(F.when(both, at_old_price - v0.cast("double")), "units_effect", "double"),
+        total(F.when(both, v.cast("double") - at_old_price), "price_effect", "double"),
+        total(F.when(known & u0.isNull(), v), "started"), total(F.when(known & u.isNull(), -v0), "stopped"),
+        total(F.when(~known, F.coalesce(v, zero) - F.coalesce(v0, zero)), "no_product"))

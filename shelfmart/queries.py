@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.config import RunConfig, as_date
 from shelfmart.plans import adoption, cancellations, cohort, listings, product_kpis, quality, reports, scope
-from shelfmart.jobs import history, incremental, refresh
+from shelfmart.jobs import exports, history, incremental, refresh
 from shelfmart.plans import approx, competition, effects, fanout, matching, models, scorecard, segments, supply, targets, trees
 from shelfmart.session import scratch_path
 from shelfmart.sinks import read_table, write_clustered
@@ -438,3 +438,27 @@ def case_development(spark: SparkSession, root: str, run_date=None) -> DataFrame
 def mart_fanout_audit(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """How much repeated keys inflate the GMV of the marts."""
     return fanout.mart_fanout_audit(Sources(spark, root), _cfg(run_date))
+
+
+def seller_supply_history(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Live listings, catalog listings and opt-in candidates of every seller, stored by day and read back."""
+    path = scratch_path(spark, "seller-supply")
+    history.store_seller_supply(spark, root, path, _cfg(run_date))
+    return read_table(spark, path, supply.SELLER_HISTORY_COLUMNS)
+
+
+def order_payment_store(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Store the order and payment tables, and report per day and site what they hold."""
+    orders, payments = scratch_path(spark, "orders"), scratch_path(spark, "payments")
+    exports.write_orders_and_payments(spark, root, orders, payments)
+    return exports.stored_orders_and_payments(spark, orders, payments)
+
+
+def gmv_change_drivers(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Weekly GMV change per domain, split into units, prices and products that started or stopped selling."""
+    return reports.gmv_change_drivers(Sources(spark, root), _cfg(run_date))
+
+
+def sales_by_price_rank(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Sales of listings by their price rank among the offers of their product."""
+    return competition.sales_by_price_rank(Sources(spark, root), _cfg(run_date))

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["bids", "item_photos", "catalog_products", "product_status", "live_listings", "optin_history",
-          "item_links", "competitor_prices", "purchase_orders", "order_cases", "sellers", "app_codes"]
+          "item_links", "competitor_prices", "listing_changes", "purchase_orders", "order_cases", "sellers", "app_codes"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
