@@ -55,6 +55,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if there is no such folder."""
+    fs, p = _fs(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 class Lease:
     """Exclusive right to write one mart, renewed for as long as its holder runs.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmart.config import RunConfig, as_date
 from shelfmart.plans import adoption, cancellations, cohort, listings, product_kpis, quality, reports, scope
-from shelfmart.jobs import exports, history, incremental, refresh
+from shelfmart.jobs import exports, history, incremental, publication, refresh
 from shelfmart.plans import approx, competition, effects, fanout, matching, models, scorecard, segments, supply, targets, trees
 from shelfmart.session import scratch_path
 from shelfmart.sinks import read_table, write_clustered
@@ -462,3 +462,8 @@ def gmv_change_drivers(spark: SparkSession, root: str, run_date=None) -> DataFra
 def sales_by_price_rank(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Sales of listings by their price rank among the offers of their product."""
     return competition.sales_by_price_rank(Sources(spark, root), _cfg(run_date))
+
+
+def checked_mart_publication(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Publish yesterday's marts into a new folder if their figures look complete; the figures and what was published."""
+    return publication.publish_checked_marts(spark, root, scratch_path(spark, "published"), _cfg(run_date))
