@@ -19,7 +19,7 @@ def cohort_items(src: Sources, cfg: RunConfig) -> DataFrame:
     return src.item_photos.filter(
         (F.col("ite_referrer_id") == F.lit(cfg.cohort_referrer_id).cast("bigint")) & current_photo(cfg)
         & (F.col("ite_auction_start") >= F.lit(cfg.cohort_start)) & in_sites(cfg)
-    ).select("ite_item_id", "sit_site_id", "ite_dom_domain_id", "ite_item_status")
+    ).select("ite_item_id", "sit_site_id", "ite_dom_domain_id", "ite_item_status", "ite_auction_start")
 
 
 def _cohort_sales_lines(src: Sources, cfg: RunConfig, by_order: bool) -> DataFrame:

@@ -1,5 +1,5 @@
 """Figures aligned to a start of their own instead of the calendar: sales around the day a
-listing opts in, and post-sale cases by the age of their orders."""
+listing opts in or gets a catalog copy, and post-sale cases by the age of their orders."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
-from shelfmart.functions import TOTAL_MONEY, current_photo, sale_value, week_start
+from shelfmart.functions import TOTAL_MONEY, current_photo, in_sites, sale_value, tm_sale, week_start
+from shelfmart.operators.nearest import nearest_values
 from shelfmart.plans.cancellations import CANCELLATION, CLAIM, SUPPORT
+from shelfmart.plans.cohort import cohort_items
 from shelfmart.sources import Sources
 
 DAYS_AROUND = 14
@@ -73,3 +75,47 @@ def case_development(src: Sources, cfg: RunConfig) -> DataFrame:
     for name, column in (("cases", "cases"), ("orders_hit", "hit")):
         out = out.withColumn(name, F.coalesce(F.sum(column).over(so_far), F.lit(0)).cast("bigint"))
     return out.select(*group, "age", "orders", "cases", "orders_hit", (F.col("orders_hit") / F.col("orders")).alias("rate"))
+
+
+def cohort_control_effect(src: Sources, cfg: RunConfig) -> DataFrame:
+    """GMV that listings gained after getting a catalog copy, against similar listings left alone.
+
+    A listing's two weeks after its first copy started, with those of its copies, are compared with the two
+    weeks before. Its controls are the unlinked listings of the site with the nearest GMV before, over the same days.
+    """
+    copies = cohort_items(src, cfg).select("sit_site_id", F.col("ite_item_id").alias("catalog_item_id"), "ite_auction_start")
+    linked = src.item_links.select("sit_site_id", "catalog_item_id", "ite_item_id").distinct().join(copies, ["sit_site_id", "catalog_item_id"])
+    listing = ["sit_site_id", "ite_item_id"]
+    treated = linked.groupBy(*listing).agg(F.min("ite_auction_start").alias("start"), F.collect_set("catalog_item_id").alias("copies")).filter(
+        F.col("start") <= F.lit(cfg.days_back(DAYS_AROUND)))
+    sales = src.bids.filter(current_photo(cfg) & (F.col("ite_gmv_flag") == 1) & tm_sale(cfg) & in_sites(cfg) & F.col(
+        "tim_day_winning_date").between(F.lit(cfg.cohort_start - dt.timedelta(days=DAYS_AROUND)), F.lit(cfg.yesterday))).groupBy(
+        *listing, "tim_day_winning_date").agg(F.sum(sale_value()).cast(TOTAL_MONEY).alias("gmv"))
+    offset = F.datediff("tim_day_winning_date", "start")
+    zero = F.lit(0).cast(TOTAL_MONEY)
+
+    def gmv_in(first: int, last: int, name: str, also=F.lit(True)):
+        return F.coalesce(F.sum(F.when(offset.between(first, last) & also, F.col("gmv"))), zero).cast(TOTAL_MONEY).alias(name)
+
+    before, after = (-DAYS_AROUND, -1, "gmv_before"), (0, DAYS_AROUND - 1, "gmv_after")
+    members = treated.select("sit_site_id", F.col("ite_item_id").alias("original"), "start", F.explode(
+        F.array_union(F.array("ite_item_id"), "copies")).alias("ite_item_id"))
+    own = F.col("ite_item_id") == F.col("original")
+    gained = members.join(sales, listing).groupBy("sit_site_id", "original", "start").agg(gmv_in(*before, own), gmv_in(*after)).filter(
+        "gmv_before > 0")
+
+    named = src.item_links.select("sit_site_id", F.explode(F.array("catalog_item_id", "ite_item_id")).alias("ite_item_id"))
+    starts = treated.groupBy("sit_site_id").agg(F.collect_set("start").alias("starts"))  # at most one per day
+    around = F.explode(F.filter("starts", lambda s: F.datediff("tim_day_winning_date", s).between(-DAYS_AROUND, DAYS_AROUND - 1)))
+    alone = sales.join(named, listing, "left_anti").join(starts, "sit_site_id").withColumn("start", around).groupBy(
+        *listing, "start").agg(gmv_in(*before), gmv_in(*after)).filter("gmv_before > 0")
+    group = ["sit_site_id", "start"]
+    alike = alone.groupBy(*group, F.col("gmv_before").alias("nearest")).agg(F.count(F.lit(1)).alias("n"), F.sum("gmv_after").alias("after"))
+    controls = nearest_values(gained, alone, group, "gmv_before").join(alike, [*group, "nearest"]).groupBy(*group, "gmv_before").agg(
+        F.sum("n").alias("controls"), (F.sum(F.col("nearest").cast("double") * F.col("n")) / F.sum("n")).alias("control_before"),
+        (F.sum("after").cast("double") / F.sum("n")).alias("control_after"))
+    gain = (F.col("gmv_after") - F.col("gmv_before")).cast("double")
+    return gained.join(controls, [*group, "gmv_before"], "left").select(
+        "sit_site_id", F.col("original").alias("ite_item_id"), "start", "gmv_before", "gmv_after",
+        F.coalesce("controls", F.lit(0)).cast("bigint").alias("controls"), "control_before", "control_after",
+        (gain - (F.col("control_after") - F.col("control_before"))).alias("effect"))

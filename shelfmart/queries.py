@@ -467,3 +467,8 @@ def sales_by_price_rank(spark: SparkSession, root: str, run_date=None) -> DataFr
 def checked_mart_publication(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Publish yesterday's marts into a new folder if their figures look complete; the figures and what was published."""
     return publication.publish_checked_marts(spark, root, scratch_path(spark, "published"), _cfg(run_date))
+
+
+def cohort_control_effect(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """GMV gained by listings that got a catalog copy, against similar listings left alone."""
+    return effects.cohort_control_effect(Sources(spark, root), _cfg(run_date))
