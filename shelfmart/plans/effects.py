@@ -105,9 +105,9 @@ def cohort_control_effect(src: Sources, cfg: RunConfig) -> DataFrame:
         "gmv_before > 0")
 
     named = src.item_links.select("sit_site_id", F.explode(F.array("catalog_item_id", "ite_item_id")).alias("ite_item_id"))
-    starts = treated.groupBy("sit_site_id").agg(F.collect_set("start").alias("starts"))  # at most one per day
+    starts = treated.groupBy("sit_site_id").agg(F.collect_set("start").alias("starts"))  # a row per reported site, a start per day
     around = F.explode(F.filter("starts", lambda s: F.datediff("tim_day_winning_date", s).between(-DAYS_AROUND, DAYS_AROUND - 1)))
-    alone = sales.join(named, listing, "left_anti").join(starts, "sit_site_id").withColumn("start", around).groupBy(
+    alone = sales.join(named, listing, "left_anti").join(F.broadcast(starts), "sit_site_id").withColumn("start", around).groupBy(
         *listing, "start").agg(gmv_in(*before), gmv_in(*after)).filter("gmv_before > 0")
     group = ["sit_site_id", "start"]
     alike = alone.groupBy(*group, F.col("gmv_before").alias("nearest")).agg(F.count(F.lit(1)).alias("n"), F.sum("gmv_after").alias("after"))
