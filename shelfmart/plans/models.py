@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfmart.config import RunConfig
 from shelfmart.functions import current_photo, in_sites, sale_value
+from shelfmart.session import scratch_path
 from shelfmart.sources import Sources
 from shelfmart.sources.flatten import distinct_orders
 
@@ -36,6 +37,17 @@ ORDER_NUMERIC = ["lines", "units", "log_gmv", "log_max_price", "bb_share", "stor
 ORDER_CATEGORIES = ["rep", "segment", "sit_site_id"]
 
 
+def fitted(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The fitted model, stored and loaded again.
+
+    A freshly fitted classifier keeps its training summary and with it the session, which can't
+    be sent to the executors once the session has observed a write. A loaded one has neither.
+    """
+    path = scratch_path(train.sparkSession, "model")
+    pipeline.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def order_features(src: Sources, cfg: RunConfig) -> DataFrame:
     """Per order: line, price and channel features of its current sale lines, its day and
     site, and features of its sellers' accounts. Statuses, cases and payments are not used."""
@@ -89,7 +101,7 @@ def cancellation_risk(src: Sources, cfg: RunConfig) -> DataFrame:
     train = feats.filter(F.col("odr_created_dt").between(F.lit(cfg.history_start), F.lit(cfg.days_back(31))))
     score = feats.filter(F.col("odr_created_dt").between(F.lit(cfg.days_back(30)), F.lit(cfg.yesterday))
                          & F.col("has_lines"))
-    model = _order_pipeline().fit(train)
+    model = fitted(_order_pipeline(), train)
     scored = model.transform(score)
     return scored.select("odr_order_id", vector_to_array("probability")[1].alias("score"))
 
@@ -164,7 +176,7 @@ def optin_propensity(src: Sources, cfg: RunConfig) -> DataFrame:
     score = optin_features(src, cfg, cfg.yesterday, cfg.yesterday)
     asm = VectorAssembler(inputCols=OPTIN_NUMERIC, outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[asm, lr]).fit(train)
+    model = fitted(Pipeline(stages=[asm, lr]), train)
     return model.transform(score).select("tim_day", "sit_site_id", "ite_item_id", "ite_var_id", "cus_cust_id_sel",
                                          vector_to_array("probability")[1].alias("score"))
 

@@ -3,6 +3,7 @@
 import os
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfmart import queries
@@ -23,6 +24,16 @@ def test_cancellation_risk_ranks_held_out_orders(spark, sf001):
     assert auc >= 0.68
 
 
+def test_models_score_after_an_observed_write(spark, sf0001, scratch):
+    """Stored marts count their rows with an observation; models must still score in that session."""
+    written = Observation()
+    spark.range(3).observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(os.path.join(scratch, "observed"))
+    assert written.get == {"rows": 3}
+    for model in (models.optin_propensity, models.cancellation_risk):
+        scores = [r["score"] for r in model(Sources(spark, sf0001), RunConfig()).collect()]
+        assert scores and all(0 <= s <= 1 for s in scores)
+
+
 def test_demand_forecast_backtest(spark, sf001):
     """Forecast the last week from the four weeks before it; the mean forecast must have a lower
     squared error than both a zero forecast and last week's same-day units."""
