@@ -139,27 +139,17 @@ def optin_features(src: Sources, cfg: RunConfig, first: dt.date, last: dt.date)
         F.max("cus_cust_id_sel").alias("cus_cust_id_sel"), F.max("ite_opt_elegible").alias("elig"),
         F.max("ite_var_opt_competing").alias("comp"), F.max(F.coalesce("ite_var_opt_ready_for_optin", F.lit(0))).alias(
             "ready"))
-    cand = per_day.filter((F.col("elig") == 1) & (F.col("ready") == 1) & (F.col("comp") == 0)
-                          & F.col("tim_day").between(F.lit(first), F.lit(last)))
-    future = per_day.filter(F.col("comp") == 1).select(
-        F.col("sit_site_id").alias("_f_site"), F.col("ite_item_id").alias("_f_item"), F.col("ite_var_id").alias("_f_var"),
-        F.col("tim_day").alias("_f_day"))
-    labelled = cand.join(future, (cand["sit_site_id"] == future["_f_site"]) & (cand["ite_item_id"] == future["_f_item"])
-                         & (cand["ite_var_id"] == future["_f_var"])
-                         & F.col("_f_day").between(F.date_add("tim_day", 1), F.date_add("tim_day", 7)), "left_semi")
-    labelled = labelled.withColumn("_pos", F.lit(1.0))
-    keys = ["tim_day", "sit_site_id", "ite_item_id", "ite_var_id"]
-    out = cand.join(labelled.select(*keys, "_pos"), keys, "left").withColumn("label", F.coalesce("_pos", F.lit(0.0)))
-    past = per_day.select(F.col("sit_site_id").alias("_p_site"), F.col("ite_item_id").alias("_p_item"),
-                          F.col("ite_var_id").alias("_p_var"), F.col("tim_day").alias("_p_day"),
-                          F.col("ready").alias("_p_ready"), F.col("comp").alias("_p_comp"))
-    hist = out.join(past, (out["sit_site_id"] == past["_p_site"]) & (out["ite_item_id"] == past["_p_item"])
-                    & (out["ite_var_id"] == past["_p_var"])
-                    & F.col("_p_day").between(F.date_sub("tim_day", 14), F.date_sub("tim_day", 1)), "left").groupBy(
-        *keys).agg(F.count("_p_day").alias("days_seen_14"), F.coalesce(F.sum("_p_ready"), F.lit(0)).alias("ready_days_14"),
-                   F.coalesce(F.sum("_p_comp"), F.lit(0)).alias("competing_days_14"))
+    # One variation has at most one row per day, so its days before and after are found in a window of few rows.
+    days = Window.partitionBy("sit_site_id", "ite_item_id", "ite_var_id").orderBy(F.unix_date("tim_day"))
+    past, week = days.rangeBetween(-14, -1), days.rangeBetween(1, 7)
+    seen = per_day.select(
+        "*", F.coalesce(F.max((F.col("comp") == 1).cast("double")).over(week), F.lit(0.0)).alias("label"),
+        F.count("tim_day").over(past).alias("days_seen_14"), F.sum("ready").over(past).alias("ready_days_14"),
+        F.sum("comp").over(past).alias("competing_days_14"))
+    cand = seen.filter((F.col("elig") == 1) & (F.col("ready") == 1) & (F.col("comp") == 0)
+                       & F.col("tim_day").between(F.lit(first), F.lit(last)))
     sellers = seller_history(src, cfg, cand.select("cus_cust_id_sel", "tim_day"))
-    out = out.join(hist, keys, "left").join(sellers, ["cus_cust_id_sel", "tim_day"], "left")
+    out = cand.join(sellers, ["cus_cust_id_sel", "tim_day"], "left")
     return out.fillna(0, subset=["days_seen_14", "ready_days_14", "competing_days_14", "seller_log_lines",
                                  "seller_bb_share", "seller_log_supply"]).withColumn("var_is_base",
                                                                                      (F.col("ite_var_id") == 0).cast("int"))

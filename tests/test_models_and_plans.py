@@ -34,6 +34,19 @@ def test_models_score_after_an_observed_write(spark, sf0001, scratch):
         assert scores and all(0 <= s <= 1 for s in scores)
 
 
+def broadcast_keys(df) -> list[str]:
+    """The lines of the planned joins that broadcast a side."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_optin_history_is_not_broadcast(spark, sf0001):
+    """The history packs into small files, so joining it with itself broadcast all of it."""
+    cfg = RunConfig()
+    features = models.optin_features(Sources(spark, sf0001), cfg, cfg.history_start, cfg.days_back(9))
+    assert not [line for line in broadcast_keys(features) if "ite_var_id" in line]
+
+
 def test_demand_forecast_backtest(spark, sf001):
     """Forecast the last week from the four weeks before it; the mean forecast must have a lower
     squared error than both a zero forecast and last week's same-day units."""
