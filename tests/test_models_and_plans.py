@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmart import queries
 from shelfmart.config import RunConfig
-from shelfmart.plans import models
+from shelfmart.plans import cancellations, models
 from shelfmart.sources import Sources
 
 
@@ -47,6 +47,12 @@ def test_optin_history_is_not_broadcast(spark, sf0001):
     assert not [line for line in broadcast_keys(features) if "ite_var_id" in line]
 
 
+def test_daily_stints_are_not_broadcast(spark, sf0001):
+    """Stints repeated per day have far more rows than the sellers' files show."""
+    found = cancellations.segment_daily_gmv(Sources(spark, sf0001), RunConfig())
+    assert not [line for line in broadcast_keys(found) if "store" in line]
+
+
 def test_demand_forecast_backtest(spark, sf001):
     """Forecast the last week from the four weeks before it; the mean forecast must have a lower
     squared error than both a zero forecast and last week's same-day units."""
