@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmart import queries
 from shelfmart.config import RunConfig
-from shelfmart.plans import cancellations, models
+from shelfmart.plans import cancellations, competition, models, supply
 from shelfmart.sources import Sources
 
 
@@ -53,6 +53,13 @@ def test_daily_stints_are_not_broadcast(spark, sf0001):
     assert not [line for line in broadcast_keys(found) if "store" in line]
 
 
+def test_histories_of_supply_are_not_broadcast(spark, sf0001):
+    """Live rows and the opt-in history pack into small files, but a backfill reads all their days."""
+    src, cfg = Sources(spark, sf0001), RunConfig()
+    assert not [line for line in broadcast_keys(competition.past_readiness(src, cfg)) if "prd_product_id" in line]
+    assert not [line for line in broadcast_keys(supply.optin_potential(src, cfg)) if "ctlg_prod_id" in line]
+
+
 def test_demand_forecast_backtest(spark, sf001):
     """Forecast the last week from the four weeks before it; the mean forecast must have a lower
     squared error than both a zero forecast and last week's same-day units."""
