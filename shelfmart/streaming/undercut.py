@@ -2,14 +2,16 @@
 
 Competitor prices and product states arrive as two streams. A price is judged by the
 state in force at its own time, so it waits until both streams are past that time; then
-the result no longer depends on which of them was read first. Each product keeps its last
-known state and the rows that still wait.
+the result no longer depends on which of them was read first. For each product the last
+known state and the rows that still wait are kept, for many products together, so that a
+batch judges them all at once instead of one after another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,46 +22,48 @@ from shelfmart.streaming.jobs import read_delivered, run_query
 
 #: Rows of one delivery may be this far out of order.
 DISORDER = "1 hour"
-ALERTS = ("sit_site_id string, prd_product_id bigint, comp_offer_id string, chg_dttm timestamp_ntz, comp_item_price decimal(18,2), "
-          "ite_item_id_winner bigint, ite_price_winner decimal(18,2), gap decimal(19,2)")
-#: One row of either stream: its time in microseconds, the offer (NULL for a product state), price in cents and holder.
-#: Numbers that may be NULL travel as text, since pandas would round them.
-WAITING = "array<struct<at:bigint,offer:string,price:string,winner:string>>"
-FIELDS = ["at", "offer", "price", "winner"]
-
-
-def settle(rows: list[tuple], before: int) -> tuple[list[tuple], list[tuple]]:
-    """Alerts of the prices dated before ``before``, and the rows to keep: later ones and the last state.
-
-    A state is a row without an offer; its price is NULL unless a winner in active competition has one.
-    """
-    rows = sorted(set(rows), key=lambda r: (r[0], r[1] is not None, r[1] or ""))
-    held, alerts = None, []
-    for row in rows:
-        if row[0] >= before:
-            break
-        if row[1] is None:
-            held = row
-        elif held and held[2] is not None and row[2] is not None and int(row[2]) < int(held[2]):
-            alerts.append((row, held))
-    return alerts, ([held] if held else []) + [r for r in rows if r[0] >= before]
+#: Products are dealt to so many groups, each with a state of its own.
+GROUPS = 1024
+#: One row of either stream: its product, its time in microseconds, the offer (NULL for a product state), price in cents and
+#: holder. Numbers that may be NULL would be rounded by pandas: the holder travels as text, a missing price as one of the two below.
+FIELDS = {"site": "string", "product": "bigint", "at": "bigint", "offer": "string", "price": "bigint", "winner": "string"}
+#: No offer is below the first, and the second is below no state.
+NO_STATE_PRICE, NO_OFFER_PRICE = -2 ** 63, 2 ** 63 - 1
+ALERTS = {"site": "string", "product": "bigint", "offer": "string", "at": "bigint", "price": "bigint", "winner": "string",
+          "winner_price": "bigint"}
+
+
+def settle(rows: pd.DataFrame, before: int) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Alerts of the prices dated before ``before``, and the rows to keep: later ones and each product's last state."""
+    rows = rows.drop_duplicates()
+    rows = rows.assign(is_offer=rows["offer"].notna()).sort_values(
+        ["site", "product", "at", "is_offer", "offer", "price", "winner"], ignore_index=True)
+    place, product = np.arange(len(rows)), rows.groupby(["site", "product"], sort=False).ngroup().to_numpy()
+    is_offer, past = rows["is_offer"].to_numpy(), rows["at"].to_numpy() < before
+    held = np.maximum.accumulate(np.where(is_offer, -1, place))  # the last state up to each row, maybe another product's
+    known = (held >= 0) & (product[held] == product)
+    price = rows["price"].to_numpy()
+    found = np.flatnonzero(is_offer & past & known & (price < price[held]))
+    alerts = rows.iloc[found].assign(winner=rows["winner"].to_numpy()[held[found]], winner_price=price[held[found]])
+    last = rows[~is_offer & past].drop_duplicates(["site", "product"], keep="last")
+    return alerts[list(ALERTS)], pd.concat([last, rows[~past]])[list(FIELDS)]
 
 
 def _judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = [tuple(r[f] for f in FIELDS) for r in state.get[0]] if state.exists else []
-    for batch in batches:
-        rows += [tuple(None if pd.isna(v) else v for v in r) for r in batch[FIELDS].astype(object).itertuples(index=False)]
-    if key[0] is None or key[1] is None:  # rows that only tell how far a stream has come
+    kept = [pd.DataFrame(dict(zip(FIELDS, state.get)))] if state.exists else []
+    rows = pd.concat([*kept, *(batch[list(FIELDS)] for batch in batches)])
+    rows = rows[rows["site"].notna()]  # the others only tell how far a stream has come
+    if rows.empty:
         return
     watermark = state.getCurrentWatermarkMs()
-    alerts, kept = settle([(int(at), *others) for at, *others in rows], watermark * 1000)
-    state.update(([dict(zip(FIELDS, r)) for r in kept],))
-    waiting = [r[0] for r in kept if r[0] >= watermark * 1000]
-    if waiting:  # called again once the watermark has passed the first row that waits
+    alerts, kept = settle(rows.astype({f: "int64" for f, kind in FIELDS.items() if kind == "bigint"}), watermark * 1000)
+    kept = kept.astype(object).where(kept.notna(), None)
+    state.update(tuple(kept[f].tolist() for f in FIELDS))
+    waiting = kept["at"][kept["at"] >= watermark * 1000]
+    if len(waiting):  # called again once the watermark has passed the first row that waits
         state.setTimeoutTimestamp(max(min(waiting) // 1000, watermark) + 1)
-    if alerts:
-        yield pd.DataFrame([(*key, price[1], price[0], price[2], held[3], held[2]) for price, held in alerts],
-                           columns=["sit_site_id", "prd_product_id", "offer", "at", "price", "winner", "winner_price"])
+    if len(alerts):
+        yield alerts
 
 
 def stream_undercut_alerts(spark: SparkSession, competitor_landing: str, product_landing: str, out: str, checkpoint: str,
@@ -71,24 +75,26 @@ def stream_undercut_alerts(spark: SparkSession, competitor_landing: str, product
     each landing to have everything before it judged. Copies of a row count once. The file sink
     and the checkpoint together neither repeat nor lose an alert after a restart.
     """
-    at = F.unix_micros(F.col("_event")).alias("at")
-    cents = (F.col("_price") * 100).cast("bigint").cast("string").alias("price")
-
-    def read(landing: str, schema, offer, price, winner) -> DataFrame:
+    def read(landing: str, schema, offer, price, no_price, winner) -> DataFrame:
         rows = read_delivered(spark, landing, schema, files_per_batch)
         rows = rows.withColumns({"_event": F.col("chg_dttm").cast("timestamp"), "_price": price}).withWatermark("_event", DISORDER)
-        return rows.select("_event", "sit_site_id", "prd_product_id", at, offer.alias("offer"), cents, winner.cast("string").alias("winner"))
+        return rows.select(
+            "_event", F.pmod(F.xxhash64("sit_site_id", "prd_product_id"), F.lit(GROUPS)).alias("_group"),
+            F.when(F.col("prd_product_id").isNotNull() & F.col("chg_dttm").isNotNull(), F.col("sit_site_id")).alias("site"),
+            F.coalesce("prd_product_id", F.lit(0)).alias("product"), F.coalesce(F.unix_micros("_event"), F.lit(0)).alias("at"),
+            offer.alias("offer"), F.coalesce((F.col("_price") * 100).cast("bigint"), F.lit(no_price)).alias("price"),
+            winner.cast("string").alias("winner"))
 
     prices = read(competitor_landing, COMPETITOR_CHANGES, F.coalesce("comp_offer_id", F.lit("")), F.col("comp_item_price"),
-                  F.lit(None))
+                  NO_OFFER_PRICE, F.lit(None))
     states = read(product_landing, PRODUCT_CHANGES, F.lit(None).cast("string"),
-                  F.when(F.col("status") == "active", F.col("ite_price_winner")), F.col("ite_item_id_winner"))
-    found = prices.unionByName(states).groupBy("sit_site_id", "prd_product_id").applyInPandasWithState(
-        _judge, "sit_site_id string, prd_product_id bigint, offer string, at bigint, price string, winner string, winner_price string",
-        f"waiting {WAITING}", "append", GroupStateTimeout.EventTimeTimeout)
+                  F.when(F.col("status") == "active", F.col("ite_price_winner")), NO_STATE_PRICE, F.col("ite_item_id_winner"))
+    found = prices.unionByName(states).groupBy("_group").applyInPandasWithState(
+        _judge, ", ".join(f"{f} {kind}" for f, kind in ALERTS.items()), ", ".join(f"{f} array<{kind}>" for f, kind in FIELDS.items()),
+        "append", GroupStateTimeout.EventTimeTimeout)
     money = [(F.col(c).cast("decimal(20,0)") / 100).cast("decimal(18,2)") for c in ("price", "winner_price")]
     alerts = found.select(
-        "sit_site_id", "prd_product_id", F.col("offer").alias("comp_offer_id"),
+        F.col("site").alias("sit_site_id"), F.col("product").alias("prd_product_id"), F.col("offer").alias("comp_offer_id"),
         F.timestamp_micros("at").cast("timestamp_ntz").alias("chg_dttm"), money[0].alias("comp_item_price"),
         F.col("winner").cast("bigint").alias("ite_item_id_winner"), money[1].alias("ite_price_winner"), (money[1] - money[0]).alias("gap"))
     writer = alerts.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")

@@ -4,10 +4,11 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from shelfmart.sources.schemas import COMPETITOR_CHANGES, PRODUCT_CHANGES
-from shelfmart.streaming.undercut import stream_undercut_alerts
+from shelfmart.streaming.undercut import FIELDS, NO_STATE_PRICE, settle, stream_undercut_alerts
 
 START = dt.datetime(2020, 1, 1)
 
@@ -75,3 +76,14 @@ def test_a_restart_neither_loses_nor_repeats_alerts(spark, scratch):
         if not late:
             assert 0 < spark.read.parquet(scratch + "/out").count() < len(list(plain_alerts(states, offers)))
     assert sorted(map(tuple, spark.read.parquet(scratch + "/out").collect())) == sorted(plain_alerts(states, offers))
+
+
+def test_many_products_are_judged_at_once():
+    """One call tells the products of a group apart and keeps the last state of each."""
+    rows = [("MLA", 1, 10, None, 500, "7"), ("MLA", 1, 20, "a", 499, None), ("MLA", 1, 20, None, 400, "8"), ("MLA", 1, 30, "a", 399, None),
+            ("MLA", 2, 15, "b", 1, None), ("MLB", 1, 5, None, NO_STATE_PRICE, None), ("MLB", 1, 6, "c", 1, None), ("MLB", 1, 7, None, 9, None)]
+    alerts, kept = settle(pd.DataFrame(rows + rows, columns=list(FIELDS)), 30)
+    assert alerts.empty
+    alerts, kept = settle(pd.concat([kept, pd.DataFrame([("MLB", 1, 31, "c", 8, None)], columns=list(FIELDS))]), 32)
+    assert alerts[["site", "product", "at", "winner_price"]].values.tolist() == [["MLA", 1, 30, 400], ["MLB", 1, 31, 9]]
+    assert kept[["site", "product", "at"]].values.tolist() == [["MLA", 1, 20], ["MLB", 1, 7]]
