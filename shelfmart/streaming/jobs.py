@@ -26,6 +26,8 @@ from shelfmart.sources.schemas import BIDS, ORDER_CASES, PURCHASE_ORDERS
 LATE_LINES = "32 days"
 # Re-delivered copies arrive together; keys older than this (in load time) are forgotten.
 DEDUP_HORIZON = "31 days"
+# Totals by day and site are stored by so many tasks.
+TOTALS_TASKS = 8
 
 
 def read_delivered(spark: SparkSession, path: str, schema, files_per_batch: int) -> DataFrame:
@@ -45,7 +47,7 @@ def _upsert_by_day(batch: DataFrame, table: str, day_col: str, keys: list[str],
     spark = batch.sparkSession
     finish_update(spark, staging)
     batch = batch.persist()
-    days = [r[0] for r in batch.select(day_col).distinct().collect()]
+    days = [r[0] for r in batch.select(day_col).distinct().coalesce(1).collect()]
     if not days:
         batch.unpersist()
         return
@@ -79,6 +81,8 @@ def stream_site_gmv(spark: SparkSession, landing: str, table: str, checkpoint: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.to_date("_event").alias("tim_day_winning_date"), "sit_site_id", "lines", "si", "gmv")
+        # A few totals from all tasks that keep state: each step of the upsert would start as many tasks again.
+        rows = rows.repartition(TOTALS_TASKS, "tim_day_winning_date")
         _upsert_by_day(rows, table, "tim_day_winning_date", ["tim_day_winning_date", "sit_site_id"],
                        os.path.join(checkpoint, "_staging"))
 
