@@ -92,11 +92,17 @@ def stream_site_gmv(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 def stream_bids_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_batch: int = 1,
                       trigger_once: bool = True):
-    """Append each distinct sale-line row once; the dedup state expires after the horizon."""
+    """Append each distinct sale-line row once; the dedup state expires after the horizon.
+
+    The state keeps a line's id, its load time and a hash of the whole row, a small part of the row's size.
+    """
     s = read_delivered(spark, landing, BIDS, files_per_batch)
     cols = [f.name for f in BIDS.fields]
-    d = (s.withColumn("_load_ts", F.col("aud_ins_dttm").cast("timestamp"))
-         .withWatermark("_load_ts", DEDUP_HORIZON).dropDuplicatesWithinWatermark(cols).select(*cols))
+    # The hash skips nulls, so it is told where they are.
+    row_hash = F.xxhash64(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
+    d = (s.withColumns({"_load_ts": F.col("aud_ins_dttm").cast("timestamp"), "_row": row_hash})
+         .withWatermark("_load_ts", DEDUP_HORIZON)
+         .dropDuplicatesWithinWatermark(["bid_id", "aud_ins_dttm", "_row"]).select(*cols))
     w = d.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
     return run_query(w, trigger_once)
 
